@@ -36,10 +36,10 @@ def movie_stats(ratings: DataFrame) -> DataFrame:
 
 def genre_movie_stats_of(movies: DataFrame, ratings: DataFrame, genres: Sequence[str] = CHOSEN_GENRES,
                          min_exclusive: int = MIN_RATINGS_EXCLUSIVE) -> DataFrame:
-    tags = genre_tags(movies.select("movie_id", "genres")).where(F.col("genre").isin(list(genres)))
+    tags = (movies.select("movie_id", "title", F.explode(split_tokens("genres")).alias("genre"))
+            .where(F.col("genre").isin(list(genres))))
     stats = movie_stats(ratings).where(F.col("num_ratings") > min_exclusive)
-    return (tags.join(stats, "movie_id").join(movies.select("movie_id", "title"), "movie_id")
-            .select("genre", "movie_id", "title", "num_ratings", "average_rating"))
+    return tags.join(stats, "movie_id").select("genre", "movie_id", "title", "num_ratings", "average_rating")
 
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -16,6 +16,7 @@ from meridian.operators.aggregates import distance_summary
 from meridian.operators.polygons import locate_points, zone_polygons, zones_from_taxi_table
 from meridian.plans._sql import DAY_PART_SQL
 from meridian.plans.trips import distances, station_trip_counts_of
+from meridian.session import materialize
 from meridian.sources.tables import read_table
 
 
@@ -44,7 +45,7 @@ def with_zone(df: DataFrame, lookup: DataFrame, id_col: str, lat_col: str, lon_c
 
 
 def station_zones_of(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    counts = station_trip_counts_of(trips)
+    counts = materialize(station_trip_counts_of(trips))
     lookup = position_zones(counts, zones)
     return with_zone(counts, lookup, "station_id", "latitude", "longitude")
 
@@ -109,7 +110,7 @@ def zone_pair_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     trips = read_table(spark, tables_dir, "bike_trips")
     cols = ["start_station_id", "start_station_latitude", "start_station_longitude",
             "end_station_id", "end_station_latitude", "end_station_longitude"]
-    flows = trips.groupBy(*cols).agg(F.count(F.lit(1)).alias("trips"))
+    flows = materialize(trips.groupBy(*cols).agg(F.count(F.lit(1)).alias("trips")))
     positions = (flows.select(F.col("start_station_latitude").alias("latitude"),
                               F.col("start_station_longitude").alias("longitude"))
                  .unionByName(flows.select(F.col("end_station_latitude").alias("latitude"),
@@ -126,9 +127,9 @@ def zone_daypart_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean trip starts per active day for each start zone and day part."""
     trips = read_table(spark, tables_dir, "bike_trips")
     keys = ["start_station_id", "start_station_latitude", "start_station_longitude"]
-    per_day = (trips.groupBy(*keys, day_part(F.hour("start_time")).alias("day_part"),
-                             F.dayofmonth("start_time").alias("day"))
-               .agg(F.count(F.lit(1)).alias("n")))
+    per_day = materialize(trips.groupBy(*keys, day_part(F.hour("start_time")).alias("day_part"),
+                                        F.dayofmonth("start_time").alias("day"))
+                          .agg(F.count(F.lit(1)).alias("n")))
     lookup = position_zones(per_day.select(F.col("start_station_latitude").alias("latitude"),
                                            F.col("start_station_longitude").alias("longitude")),
                             _zones(spark, tables_dir))

@@ -65,3 +65,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+
+
+def materialize(df):
+    """Compute ``df`` once and keep it in the shared checkpoint folder, cutting its lineage.
+
+    Used for small aggregated tables that several branches of a plan read, so the large input
+    behind them is scanned once, and a lost executor does not force recomputing it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
