@@ -162,6 +162,23 @@ def movie_mean_similarity_report(spark: SparkSession, tables_dir: str, target: i
             .select("movie_id", "title", sim.alias("similarity")))
 
 
+def movie_year_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Films, rating rows and mean rating per release year, the year read from a trailing "(yyyy)".
+
+    Films without a year in the title form the null-year group. Ratings are aggregated per film
+    before the join, and ratings of uncatalogued films are ignored.
+    """
+    movies, ratings = _inputs(spark, tables_dir)
+    year = F.regexp_extract("title", r"\((\d{4})\)\s*$", 1)
+    films = movies.select("movie_id", F.when(year != "", year.cast("int")).alias("year"))
+    per_movie = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_s"))
+    joined = films.join(per_movie, "movie_id", "left")
+    return joined.groupBy("year").agg(
+        F.count(F.lit(1)).alias("n_movies"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_ratings"),
+        F.try_divide(F.sum("_s"), F.sum("_n")).alias("mean_rating"))
+
+
 _STATS_SQL = """tags AS (SELECT movie_id, unnest(string_split(genres, '|')) AS genre FROM movies),
 stats AS (SELECT movie_id, count(*) AS num_ratings, avg(rating) AS average_rating FROM movie_ratings GROUP BY movie_id),
 gs AS (SELECT t.genre, t.movie_id, m.title, s.num_ratings, s.average_rating
@@ -236,3 +253,9 @@ MOVIE_MEAN_SIMILARITY_REPORT_SQL = """WITH means AS (SELECT movie_id, avg(rating
 t AS (SELECT rating AS t FROM movie_ratings WHERE movie_id = 589 ORDER BY unix_time, user_id LIMIT 1)
 SELECT means.movie_id, mv.title, (m * t) / (abs(m) * abs(t)) AS similarity
 FROM means JOIN movies mv USING (movie_id), t"""
+
+MOVIE_YEAR_STATS_SQL = """WITH films AS (
+  SELECT movie_id, CAST(nullif(regexp_extract(title, '\\((\\d{4})\\)\\s*$', 1), '') AS INTEGER) AS year FROM movies),
+per_movie AS (SELECT movie_id, count(*) AS n, sum(rating) AS s FROM movie_ratings GROUP BY movie_id)
+SELECT year, count(*) AS n_movies, CAST(coalesce(sum(n), 0) AS BIGINT) AS n_ratings, sum(s) / sum(n) AS mean_rating
+FROM films LEFT JOIN per_movie USING (movie_id) GROUP BY year"""

@@ -136,6 +136,16 @@ def trip_distance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distance_summary(d, "distance_m").select("n_trips", "max_m", "mean_m", "stddev_m", "median_m")
 
 
+def trip_duration_by_user_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, mean and maximum duration in seconds, and share of round trips, per rider type."""
+    trips = read_table(spark, tables_dir, "bike_trips")
+    round_trip = (F.col("start_station_id") == F.col("end_station_id")).cast("int")
+    return trips.groupBy("user_type").agg(
+        F.count(F.lit(1)).alias("n_trips"), F.avg("trip_duration").alias("mean_duration_s"),
+        F.max("trip_duration").alias("max_duration_s"),
+        (F.sum(F.coalesce(round_trip, F.lit(0))) / F.count(F.lit(1))).alias("round_trip_share"))
+
+
 _ENDS_SQL = """ends AS (
   SELECT 'start' AS side, start_station_id AS station_id, start_station_latitude AS latitude,
          start_station_longitude AS longitude, start_time AS t FROM bike_trips
@@ -194,3 +204,8 @@ SELECT CAST(CASE day_part WHEN 'morning' THEN 0 WHEN 'afternoon' THEN 1 WHEN 'ev
        AS frame_index, day_part, latitude, longitude, mean_trips AS weight,
        (SELECT avg(latitude) FROM r) AS centre_lat, (SELECT avg(longitude) FROM r) AS centre_lon
 FROM r"""
+
+TRIP_DURATION_BY_USER_TYPE_SQL = """SELECT user_type, count(*) AS n_trips, avg(trip_duration) AS mean_duration_s,
+  max(trip_duration) AS max_duration_s,
+  sum(CASE WHEN start_station_id = end_station_id THEN 1 ELSE 0 END) * 1.0 / count(*) AS round_trip_share
+FROM bike_trips GROUP BY user_type"""
