@@ -15,6 +15,7 @@ from meridian.functions.geo import haversine_m
 from meridian.functions.time import day_part, day_part_index
 from meridian.operators.aggregates import distance_summary, mean_per_active_period
 from meridian.plans._sql import DAY_PART_SQL, haversine_sql
+from meridian.session import materialize
 from meridian.sources.tables import read_table
 
 SIDE_COLUMNS = {
@@ -45,9 +46,16 @@ def distances(trips: DataFrame) -> DataFrame:
 
 
 def daypart_means_of(trips: DataFrame) -> DataFrame:
-    ends = trip_ends(trips).withColumn("day_part", day_part(F.hour("time")))
-    means = mean_per_active_period(ends, ["side", "station_id", "day_part"], F.dayofmonth("time"))
-    positions = (ends.where(F.col("station_id").isNotNull())
+    # One scan: rows per (side, station, part, day, position), kept in the checkpoint folder. Its size
+    # is bounded by stations x parts x days x positions, however many trips there are.
+    ends = trip_ends(trips)
+    cells = materialize(ends.groupBy("side", "station_id", day_part(F.hour("time")).alias("day_part"),
+                                     F.dayofmonth("time").alias("day"), "latitude", "longitude")
+                        .agg(F.count(F.lit(1)).alias("n")))
+    per_day = cells.groupBy("side", "station_id", "day_part", "day").agg(F.sum("n").alias("n"))
+    means = per_day.groupBy("side", "station_id", "day_part").agg(
+        (F.sum("n") / F.count("day")).alias("mean_trips"))
+    positions = (cells.where(F.col("station_id").isNotNull())
                  .select("side", "station_id", "latitude", "longitude").distinct())
     return (means.join(positions, ["side", "station_id"], "left")
             .select("side", "station_id", "day_part", "mean_trips", "latitude", "longitude"))
