@@ -1,6 +1,6 @@
-"""Every analysis by name, with its reference SQL where SQL can state the result.
+"""Every analysis by name, with an equivalent SQL statement where SQL can state the result.
 
-Each analysis is a function of ``(spark, tables_dir)`` returning a DataFrame. The reference SQL is
+Each analysis is a function of ``(spark, tables_dir)`` returning a DataFrame. The equivalent SQL is
 DuckDB SQL over the same tables registered as views under their names; tests compare the two.
 """
 
@@ -36,7 +36,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: getattr(module, name) for module, names in _MODULES.items() for name in names
 }
 
-REFERENCE_SQL: dict[str, str] = {
+EQUIVALENT_SQL: dict[str, str] = {
     name: getattr(module, f"{name.upper()}_SQL")
     for module, names in _MODULES.items() for name in names if hasattr(module, f"{name.upper()}_SQL")
 }

@@ -1,4 +1,4 @@
-"""Shared SQL text for reference queries (DuckDB dialect, tables registered as views by name)."""
+"""Shared SQL text for the equivalent-SQL checks (DuckDB dialect, tables registered as views by name)."""
 
 
 def haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:

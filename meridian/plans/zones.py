@@ -150,7 +150,7 @@ def zone_distance_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                                      "median_m")
 
 
-# Reference SQL: ray casting over every edge, without the band index.
+# Equivalent SQL: ray casting over every edge, without the band index.
 _LOCATE_SQL = """z AS (SELECT feature_index, properties.zone AS zone, geometry.type AS gt, geometry.coordinates AS c
       FROM taxi_zones WHERE geometry.type IS NOT NULL),
 polys AS (SELECT feature_index, zone, CASE WHEN gt = 'Polygon' THEN [TRY_CAST(c AS DOUBLE[][][])]

@@ -1,8 +1,8 @@
-"""Every analysis with reference SQL agrees with DuckDB, on small tables and on the dirty copy."""
+"""Every analysis with an equivalent SQL statement agrees with DuckDB, on small tables and on the dirty copy."""
 
 import pytest
 
-from meridian.catalog import QUERIES, REFERENCE_SQL
+from meridian.catalog import QUERIES, EQUIVALENT_SQL
 from tests.conftest import data_dir
 from tests.helpers import assert_same_rows, duck
 
@@ -17,9 +17,9 @@ def _con(name):
 
 
 @pytest.mark.parametrize("dataset", DATASETS)
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_matches_reference_sql(spark, name, dataset):
+@pytest.mark.parametrize("name", sorted(EQUIVALENT_SQL))
+def test_matches_equivalent_sql(spark, name, dataset):
     folder = data_dir(dataset)
     actual = QUERIES[name](spark, folder).collect()
-    expected = _con(dataset).sql(REFERENCE_SQL[name]).fetchall()
+    expected = _con(dataset).sql(EQUIVALENT_SQL[name]).fetchall()
     assert_same_rows(actual, expected)
