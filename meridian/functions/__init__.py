@@ -1,14 +1,14 @@
 """Column expressions. All are built from Spark SQL functions, so they stay inside code generation."""
 
 from meridian.functions.geo import EARTH_RADIUS_KM, haversine_km, haversine_m, unit_vector
-from meridian.functions.time import DAY_PARTS, day_part, day_part_index
+from meridian.functions.time import DAY_PARTS, date_parts, day_part, day_part_index
 from meridian.functions.tags import split_tokens
 from meridian.functions.split import SPLIT_SEED, TRAIN_THRESHOLD, is_train, split_label, threshold_for, train_test_split
 from meridian.functions.vectors import cosine_similarity
 
 __all__ = [
     "EARTH_RADIUS_KM", "haversine_km", "haversine_m", "unit_vector",
-    "DAY_PARTS", "day_part", "day_part_index", "split_tokens",
+    "DAY_PARTS", "date_parts", "day_part", "day_part_index", "split_tokens",
     "SPLIT_SEED", "TRAIN_THRESHOLD", "is_train", "split_label", "threshold_for", "train_test_split",
     "cosine_similarity",
 ]

@@ -25,3 +25,9 @@ def day_part_index(part) -> Column:
     for i, name in enumerate(DAY_PARTS):
         expr = F.when(p == name, F.lit(i)) if expr is None else expr.when(p == name, F.lit(i))
     return expr
+
+
+def date_parts(ts) -> dict[str, Column]:
+    """Day of month, hour and weekday (1 = Sunday ... 7 = Saturday) of a timestamp column."""
+    t = F.col(ts) if isinstance(ts, str) else ts
+    return {"day": F.dayofmonth(t), "hour": F.hour(t), "weekday": F.dayofweek(t)}

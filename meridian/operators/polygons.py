@@ -102,13 +102,32 @@ def locate_points(points: DataFrame, zones: DataFrame, x_col: str, y_col: str,
             .drop("px", "py"))
 
 
-def zones_from_taxi_table(taxi_zones: DataFrame) -> DataFrame:
-    """Flatten a GeoJSON feature table into the zone table used by ``locate_points``."""
+def zones_from_taxi_table(taxi_zones: DataFrame, name_property: str = "zone") -> DataFrame:
+    """Flatten a GeoJSON feature table into the zone table used by ``locate_points``.
+
+    ``name_property`` names the property that holds the zone name.
+    """
     return taxi_zones.select(
         F.col("feature_index").cast("int").alias("feature_index"),
         F.col("properties.location_id").alias("location_id"),
-        F.col("properties.zone").alias("zone"),
+        F.col(f"properties.{name_property}").alias("zone"),
         F.col("properties.borough").alias("borough"),
         F.col("geometry.type").alias("geometry_type"),
         F.col("geometry.coordinates").alias("coordinates"),
     )
+
+
+def last_geometry_per_name(zones: DataFrame) -> DataFrame:
+    """One feature per zone name: the last feature's geometry at the first feature's position.
+
+    This is the rule of a name-to-geometry dictionary filled in file order, where a repeated name
+    replaces the geometry but keeps its original place. Unnamed features are kept as they are.
+    """
+    named = zones.where(F.col("zone").isNotNull())
+    merged = named.groupBy("zone").agg(
+        F.min("feature_index").alias("feature_index"),
+        F.max_by(F.struct("geometry_type", "coordinates"), F.col("feature_index")).alias("_g"))
+    merged = merged.select("feature_index", "zone", F.col("_g.geometry_type").alias("geometry_type"),
+                           F.col("_g.coordinates").alias("coordinates"))
+    unnamed = zones.where(F.col("zone").isNull()).select("feature_index", "zone", "geometry_type", "coordinates")
+    return merged.unionByName(unnamed)

@@ -31,3 +31,15 @@ def test_first_strictly_containing_zone(spark):
     for i, (_, expected) in enumerate(CASES):
         assert got[i][0] == expected, (CASES[i], got[i])
         assert got[i][1] == (names[expected] if expected is not None else None)
+
+
+def test_last_geometry_per_name_keeps_first_position(spark):
+    from meridian.operators.polygons import last_geometry_per_name
+
+    zones = spark.createDataFrame(ZONES, "feature_index int, zone string, geometry_type string, coordinates string")
+    merged = {r["zone"]: r for r in last_geometry_per_name(zones).collect()}
+    # Name A: geometry of feature 5 at the position of feature 0.
+    assert merged["A"]["feature_index"] == 0 and merged["A"]["coordinates"] == ZONES[5][3]
+    points = spark.createDataFrame([(1, 20.5, 0.5), (2, 0.5, 0.5)], "pid int, x double, y double")
+    got = {r["pid"]: r["zone"] for r in locate_points(points, last_geometry_per_name(zones), "x", "y").collect()}
+    assert got == {1: "A", 2: None}
