@@ -44,5 +44,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     large outputs so every task writes its own part.
     """
     out = df.coalesce(1) if single_file else df
+    # Spark trims blanks around values on write by default; keep text exactly as stored.
     (out.write.mode("overwrite").options(**{k: v for k, v in _CSV_OPTIONS.items() if k != "multiLine"})
-     .option("header", "true").option("nullValue", "").csv(path))
+     .option("header", "true").option("nullValue", "")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))

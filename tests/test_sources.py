@@ -5,7 +5,7 @@ import os
 
 from meridian.sources import read_csv_strings, read_csv_typed, read_json_typed, read_zones_geojson, write_csv
 
-TITLES = [(1.0, 'Платье "Лето", синее'), (2.0, "plain"), (2.0, None), (1.5, 'a,b "c" d')]
+TITLES = [(1.0, 'Платье "Лето", синее'), (2.0, "plain"), (2.0, None), (1.5, 'a,b "c" d'), (3.0, "  edge blanks ")]
 
 
 def test_csv_round_trip(spark, scratch):
