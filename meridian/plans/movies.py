@@ -154,11 +154,10 @@ def movie_mean_similarity_report(spark: SparkSession, tables_dir: str, target: i
     """
     movies, ratings = _inputs(spark, tables_dir)
     means = ratings.groupBy("movie_id").agg(F.avg("rating").alias("_m"))
-    probe = (ratings.where(F.col("movie_id") == target)
-             .agg(F.min_by("rating", F.struct("unix_time", "user_id")).alias("_t"))
-             .where(F.col("_t").isNotNull()))
-    sim = F.try_divide(F.col("_m") * F.col("_t"), F.abs(F.col("_m")) * F.abs(F.col("_t")))
-    return (means.join(movies.select("movie_id", "title"), "movie_id").crossJoin(F.broadcast(probe))
+    probe = ratings.where(F.col("movie_id") == target).agg(
+        F.min_by("rating", F.struct("unix_time", "user_id"))).scalar()
+    sim = F.try_divide(F.col("_m") * probe, F.abs(F.col("_m")) * F.abs(probe))
+    return (means.join(movies.select("movie_id", "title"), "movie_id").where(probe.isNotNull())
             .select("movie_id", "title", sim.alias("similarity")))
 
 

@@ -52,9 +52,8 @@ def fashion_lowest_rated_export(spark: SparkSession, tables_dir: str, output_pat
     """
     pr = read_table(spark, tables_dir, "product_ratings").where(F.col("rating").isNotNull())
     meta = read_table(spark, tables_dir, "product_meta")
-    mean = pr.agg(F.avg("rating").alias("mean_rating"))
-    report = (lowest_rated_titles(pr, meta).crossJoin(F.broadcast(mean))
-              .select("position", "rating", "title", "mean_rating"))
+    mean = pr.agg(F.avg("rating")).scalar()
+    report = lowest_rated_titles(pr, meta).select("position", "rating", "title", mean.alias("mean_rating"))
     stored = scratch_path(spark, "lowest-rated")
     report.write.mode("overwrite").parquet(stored)
     result = spark.read.parquet(stored)

@@ -132,10 +132,11 @@ def heatmap_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     means = daypart_means_of(read_table(spark, tables_dir, "bike_trips"))
     rows = means.where((F.col("side") == "start") & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
                        & F.col("day_part").isNotNull())
-    centre = rows.agg(F.avg("latitude").alias("centre_lat"), F.avg("longitude").alias("centre_lon"))
-    return rows.crossJoin(F.broadcast(centre)).select(
+    centre = rows.agg(F.struct(F.avg("latitude").alias("lat"), F.avg("longitude").alias("lon"))).scalar()
+    return rows.select(
         day_part_index("day_part").cast("int").alias("frame_index"), "day_part", "latitude", "longitude",
-        F.col("mean_trips").alias("weight"), "centre_lat", "centre_lon")
+        F.col("mean_trips").alias("weight"), centre.getField("lat").alias("centre_lat"),
+        centre.getField("lon").alias("centre_lon"))
 
 
 def trip_distance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
