@@ -104,6 +104,8 @@ def _sparse(a, b, ia, ib, ua, ub, same_block):
 
 
 def _pair_sums(pdf: pd.DataFrame) -> pd.DataFrame:
+    if pdf.empty:
+        return _empty()
     same_block = bool(pdf["p"].iloc[0] == pdf["q"].iloc[0])
     a = pdf[pdf["role"] == 0]
     b = a if same_block else pdf[pdf["role"] == 1]
