@@ -62,26 +62,36 @@ def _band_height(edges: DataFrame, target_bands: int = 512) -> float:
     return (row["hi"] - row["lo"]) / target_bands
 
 
-def locate_points(points: DataFrame, zones: DataFrame, x_col: str, y_col: str,
+class ZoneIndex:
+    """Zone edges copied into horizontal bands, built once and reused for any number of lookups."""
+
+    def __init__(self, zones: DataFrame, target_bands: int = 512):
+        edges = zone_edges(zones)
+        self.band_height = _band_height(edges, target_bands)
+        h = self.band_height
+        band_lo = F.floor(F.least("y1", "y2") / h).cast("long")
+        band_hi = F.floor(F.greatest("y1", "y2") / h).cast("long")
+        banded = edges.withColumn("band", F.explode(F.sequence(band_lo, band_hi)))
+        self.n_edges = banded.count()
+        self.small = self.n_edges <= MAX_BROADCAST_EDGES
+        self.edges = F.broadcast(banded) if self.small else banded
+        names = zones.select("feature_index", F.col("zone"))
+        self.names = F.broadcast(names) if self.small else names
+
+
+def locate_points(points: DataFrame, zones: DataFrame | ZoneIndex, x_col: str, y_col: str,
                   target_bands: int = 512) -> DataFrame:
     """Add ``feature_index`` and ``zone`` of the first zone strictly containing each point, else null.
 
     ``points`` should hold distinct positions (reduce rows to positions first; that is what keeps
-    the join small). Null coordinates give null.
+    the join small). Null coordinates give null. ``zones`` may be a prebuilt ``ZoneIndex``.
     """
-    edges = zone_edges(zones)
-    h = _band_height(edges, target_bands)
-    band_lo = F.floor(F.least("y1", "y2") / h).cast("long")
-    band_hi = F.floor(F.greatest("y1", "y2") / h).cast("long")
-    banded = edges.withColumn("band", F.explode(F.sequence(band_lo, band_hi)))
-    n_edges = banded.count()
-    if n_edges <= MAX_BROADCAST_EDGES:
-        banded = F.broadcast(banded)
-
+    index = zones if isinstance(zones, ZoneIndex) else ZoneIndex(zones, target_bands)
+    h = index.band_height
     pos = (points.select(F.col(x_col).alias("px"), F.col(y_col).alias("py"))
            .where(F.col("px").isNotNull() & F.col("py").isNotNull()).distinct()
            .withColumn("band", F.floor(F.col("py") / h).cast("long")))
-    cand = pos.join(banded, "band")
+    cand = pos.join(index.edges, "band")
     x1, y1, x2, y2, px, py = (F.col(c) for c in ("x1", "y1", "x2", "y2", "px", "py"))
     straddles = (y1 > py) != (y2 > py)
     x_cross = x1 + (py - y1) * (x2 - x1) / (y2 - y1)
@@ -95,8 +105,7 @@ def locate_points(points: DataFrame, zones: DataFrame, x_col: str, y_col: str,
                 .agg(F.sum(crosses).alias("n_cross"), F.max(on_edge.cast("int")).alias("on_edge")))
     inside = per_poly.where((F.col("n_cross") % 2 == 1) & (F.col("on_edge") == 0))
     winner = inside.groupBy("px", "py").agg(F.min("feature_index").alias("feature_index"))
-    names = zones.select("feature_index", F.col("zone"))
-    located = winner.join(F.broadcast(names) if n_edges <= MAX_BROADCAST_EDGES else names, "feature_index", "left")
+    located = winner.join(index.names, "feature_index", "left")
     return (points.join(located, (points[x_col].eqNullSafe(located["px"])) & (points[y_col].eqNullSafe(located["py"])),
                         "left")
             .drop("px", "py"))

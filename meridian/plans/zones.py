@@ -24,8 +24,11 @@ def _zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     return zones_from_taxi_table(read_table(spark, tables_dir, "taxi_zones"))
 
 
-def position_zones(positions: DataFrame, zones: DataFrame) -> DataFrame:
-    """Distinct (latitude, longitude) with the zone and feature_index holding each."""
+def position_zones(positions: DataFrame, zones) -> DataFrame:
+    """Distinct (latitude, longitude) with the zone and feature_index holding each.
+
+    ``zones`` is a zone table or a prebuilt ``ZoneIndex``.
+    """
     pts = positions.select("latitude", "longitude").where(
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).distinct()
     return locate_points(pts, zones, "longitude", "latitude").select("latitude", "longitude", "zone", "feature_index")

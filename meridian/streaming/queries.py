@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meridian.operators.polygons import zones_from_taxi_table
+from meridian.operators.polygons import ZoneIndex, zones_from_taxi_table
 from meridian.plans.trips import trip_ends
 from meridian.plans.zones import ZONE_TRAFFIC_REPORT_SQL, position_zones, with_zone
 from meridian.sources.tables import read_table, stream_table, table_path
@@ -41,9 +41,10 @@ def zone_traffic_from(spark: SparkSession, trips_source: str, zones: DataFrame,
     """Running trips per (side, station position); each batch's changed positions get their zone."""
     folder = folder or state_folder(spark, "zone_traffic", trips_source)
     ends = trip_ends(stream_table(spark, trips_source, max_files_per_trigger))
+    index = ZoneIndex(zones)  # built once, shared by every micro-batch
 
     def enrich(batch: DataFrame) -> DataFrame:
-        lookup = position_zones(batch, zones)
+        lookup = position_zones(batch, index)
         return with_zone(batch, lookup, "station_id", "latitude", "longitude", "zone", None)
 
     run_running_aggregate(ends, [F.col(c) for c in ("side", "station_id", "latitude", "longitude")],
