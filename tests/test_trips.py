@@ -91,5 +91,21 @@ def test_zone_distance_stats_median_within_bound(spark):
     folder = data_dir("sf0.01")
     rows = {r["zone"]: r for r in Z.zone_distance_stats(spark, folder).collect()}
     assert sum(r["n_trips"] for r in rows.values()) == T.trip_distance_report(spark, folder).first()["n_trips"]
-    for r in rows.values():
-        assert r["max_m"] >= r["median_m"] > 0
+    # Brute force: every included trip's distance per start zone.
+    trips = T.distances(spark.read.parquet(folder + "/bike_trips.parquet")).where(F.col("distance_m").isNotNull())
+    keys = ["start_station_id", "start_station_latitude", "start_station_longitude"]
+    lookup = Z.position_zones(trips.select(F.col("start_station_latitude").alias("latitude"),
+                                           F.col("start_station_longitude").alias("longitude")),
+                              Z.zones_from_taxi_table(spark.read.parquet(folder + "/taxi_zones.parquet")))
+    zoned = Z.with_zone(trips.select(*keys, "distance_m"), lookup, *keys, "zone", None)
+    per_zone = {}
+    for r in zoned.select("zone", "distance_m").collect():
+        per_zone.setdefault(r["zone"], []).append(r["distance_m"])
+    assert set(per_zone) == set(rows)
+    for zone, values in per_zone.items():
+        values.sort()
+        n, r = len(values), rows[zone]
+        assert r["n_trips"] == n and math.isclose(r["max_m"], values[-1])
+        assert math.isclose(r["mean_m"], sum(values) / n, rel_tol=1e-9)
+        ranks = [i + 1 for i, v in enumerate(values) if v == r["median_m"]]
+        assert ranks and min(abs(k - math.ceil(n / 2)) for k in ranks) <= math.ceil(n / 10000)
