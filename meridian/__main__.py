@@ -23,7 +23,7 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run one analysis")
     run.add_argument("name", choices=sorted(QUERIES))
     run.add_argument("tables_dir", help="folder holding <table>.parquet files")
-    run.add_argument("--out", help="write the result here instead of printing it")
+    run.add_argument("--out", help="write the result to this new path instead of printing it")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     run.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     run.add_argument("--master", help="Spark master for a local run, such as local[*]")
@@ -40,7 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master) if args.master else SparkSession.builder.getOrCreate()
     df = QUERIES[args.name](spark, args.tables_dir)
     if args.out:
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("errorifexists")  # never replaces what is already at --out
         if args.format == "csv":
             writer = writer.option("header", "true").option("escape", '"')
         getattr(writer, args.format)(args.out)

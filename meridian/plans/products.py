@@ -48,14 +48,16 @@ def fashion_lowest_rated_export(spark: SparkSession, tables_dir: str, output_pat
     """Mean rating and the ten lowest distinct (rating, title) pairs, saved as CSV ``rating,title``.
 
     The small result is first written as Parquet in the shared checkpoint folder, so the CSV and the
-    returned table come from one computation. ``output_path`` defaults to a new folder there too.
+    returned table come from one computation. The CSV becomes the newest version under
+    ``output_path`` (replacing earlier output as the current one), which defaults to a new folder
+    in the checkpoint folder.
     """
     pr = read_table(spark, tables_dir, "product_ratings").where(F.col("rating").isNotNull())
     meta = read_table(spark, tables_dir, "product_meta")
     mean = pr.agg(F.avg("rating")).scalar()
     report = lowest_rated_titles(pr, meta).select("position", "rating", "title", mean.alias("mean_rating"))
     stored = scratch_path(spark, "lowest-rated")
-    report.write.mode("overwrite").parquet(stored)
+    report.write.mode("errorifexists").parquet(stored)
     result = spark.read.parquet(stored)
     write_csv(result.orderBy("position").select("rating", "title"), output_path or f"{stored}-csv")
     return result

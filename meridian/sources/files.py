@@ -6,6 +6,9 @@ with commas, quotes or Cyrillic letters survives a write and read unchanged.
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -37,14 +40,31 @@ def read_json_typed(spark: SparkSession, path: str, schema: StructType | str) ->
     return spark.read.schema(schema).json(path)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
-    """Write a header and rows with minimal quoting, replacing earlier output at ``path``.
+def write_csv(df: DataFrame, path: str, single_file: bool = True) -> str:
+    """Write a header and rows with minimal quoting as a new version under ``path``; return its folder.
 
-    ``single_file`` coalesces to one part file, which suits small reports; leave it off for
-    large outputs so every task writes its own part.
+    Each call adds ``path/version=<UTC time>-<id>``. The newest version replaces the earlier ones
+    as the current output (see ``latest_version``), and nothing already under ``path`` is deleted.
+    ``single_file`` coalesces to one part file, which suits small reports; leave it off for large
+    outputs so every task writes its own part.
     """
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    target = f"{path.rstrip('/')}/version={stamp}-{uuid.uuid4().hex[:8]}"
     out = df.coalesce(1) if single_file else df
     # Spark trims blanks around values on write by default; keep text exactly as stored.
-    (out.write.mode("overwrite").options(**{k: v for k, v in _CSV_OPTIONS.items() if k != "multiLine"})
+    (out.write.mode("errorifexists").options(**{k: v for k, v in _CSV_OPTIONS.items() if k != "multiLine"})
      .option("header", "true").option("nullValue", "")
-     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(target))
+    return target
+
+
+def latest_version(spark: SparkSession, path: str) -> str:
+    """The newest ``version=`` folder under ``path`` written by ``write_csv``."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()]
+    versions = sorted(n for n in names if n.startswith("version="))
+    if not versions:
+        raise FileNotFoundError(f"no output version under {path}")
+    return f"{path.rstrip('/')}/{versions[-1]}"

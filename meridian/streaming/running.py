@@ -2,19 +2,21 @@
 
 A streaming ``groupBy().agg()`` in update mode keeps the running aggregate per key in Spark's
 checkpointed state store. Each micro-batch's changed keys go through ``foreachBatch`` (optionally
-enriched, for example with a zone) and are written to the output table as the partition
-``batch=<id>``, replacing that partition if it exists. The current result is the newest row per
-key over all partitions.
+enriched, for example with a zone) and are appended to the output table under
+``batch=<id>/attempt=<unique id>``. The current result is the newest row per key over all batches.
 
 Exactly-once: the checkpoint records which input files each batch read. After a stop or a lost
-executor, Spark replays the unfinished batch with the same files, and the replay overwrites the
-same partition, so no row counts twice and none is missed. No watermark is used, because late
-rows must still count; the state therefore holds one entry per key.
+executor, Spark replays the unfinished batch with the same files and the same state, so a replay
+writes the same rows again under a new attempt. Rows of one batch are identical across attempts,
+and an interrupted attempt holds a subset of them, so taking the newest batch per key counts no
+row twice and misses none. Nothing is ever deleted or overwritten. No watermark is used, because
+late rows must still count; the state therefore holds one entry per key.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,7 +41,7 @@ def run_running_aggregate(stream: DataFrame, keys: Sequence[Column], aggs: Seque
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         out = enrich(batch) if enrich else batch
-        out.write.mode("overwrite").parquet(f"{table}/{BATCH_COL}={batch_id}")
+        out.write.mode("errorifexists").parquet(f"{table}/{BATCH_COL}={batch_id}/attempt={uuid.uuid4().hex}")
 
     writer = (stream.groupBy(*keys).agg(*aggs).writeStream.outputMode("update")
               .option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(write_batch))
@@ -55,6 +57,6 @@ def run_running_aggregate(stream: DataFrame, keys: Sequence[Column], aggs: Seque
 
 def current_table(spark: SparkSession, folder: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """The newest value of every key across the batches written so far."""
-    changes = spark.read.parquet(f"{folder}/table")
+    changes = spark.read.parquet(f"{folder}/table").drop("attempt")
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])

@@ -3,7 +3,8 @@
 import json
 import os
 
-from meridian.sources import read_csv_strings, read_csv_typed, read_json_typed, read_zones_geojson, write_csv
+from meridian.sources import (latest_version, read_csv_strings, read_csv_typed, read_json_typed, read_zones_geojson,
+                              write_csv)
 
 TITLES = [(1.0, 'Платье "Лето", синее'), (2.0, "plain"), (2.0, None), (1.5, 'a,b "c" d'), (3.0, "  edge blanks ")]
 
@@ -11,11 +12,12 @@ TITLES = [(1.0, 'Платье "Лето", синее'), (2.0, "plain"), (2.0, No
 def test_csv_round_trip(spark, scratch):
     df = spark.createDataFrame(TITLES, "rating double, title string")
     path = os.path.join(scratch, "out")
-    write_csv(df, path)
-    write_csv(df, path)  # replaces earlier output
-    back = read_csv_typed(spark, path, "rating double, title string", header=True).collect()
+    first = write_csv(df.limit(1), path)
+    second = write_csv(df, path)  # the newer version replaces the earlier one as current output
+    assert latest_version(spark, path) == second != first
+    back = read_csv_typed(spark, second, "rating double, title string", header=True).collect()
     assert sorted(back, key=str) == sorted([tuple(r) for r in df.collect()], key=str)
-    with open([os.path.join(path, f) for f in os.listdir(path) if f.endswith(".csv")][0], encoding="utf-8") as fh:
+    with open([os.path.join(second, f) for f in os.listdir(second) if f.endswith(".csv")][0], encoding="utf-8") as fh:
         assert fh.readline().strip() == "rating,title"
 
 
