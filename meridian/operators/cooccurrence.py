@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 # Ship this module's task code with each task, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-DEFAULT_CELL_ROWS = 60_000
+DEFAULT_CELL_ROWS = 30_000
 MERGE_SLICE = 4_000_000
 DENSE_CELLS = 16_000_000
 COLUMNS = ("entity_a", "entity_b", "sxx", "sxa", "sxb", "n", "attr_a", "attr_b")
