@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 DAY_PARTS = ("morning", "afternoon", "evening", "night")
 
 
-def day_part(hour) -> Column:
-    """The day part of an hour 0-23; a null hour gives null."""
+def day_part(hour, labels: tuple[str, str, str, str] = DAY_PARTS) -> Column:
+    """The day part of an hour 0-23, named by ``labels`` in time order; a null hour gives null."""
     h = F.col(hour) if isinstance(hour, str) else hour
-    return (F.when(h.between(6, 11), F.lit("morning"))
-            .when(h.between(12, 17), F.lit("afternoon"))
-            .when(h.between(18, 23), F.lit("evening"))
-            .when(h.between(0, 5), F.lit("night")))
+    morning, afternoon, evening, night = labels
+    return (F.when(h.between(6, 11), F.lit(morning))
+            .when(h.between(12, 17), F.lit(afternoon))
+            .when(h.between(18, 23), F.lit(evening))
+            .when(h.between(0, 5), F.lit(night)))
 
 
 def day_part_index(part) -> Column:
