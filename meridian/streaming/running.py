@@ -55,8 +55,46 @@ def run_running_aggregate(stream: DataFrame, keys: Sequence[Column], aggs: Seque
     return query
 
 
+def _latest_snapshot(spark: SparkSession, folder: str) -> int | None:
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(f"{folder}/snapshots")
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    done = [s.getPath().getParent().getParent().getName() for s in fs.globStatus(
+        jvm.org.apache.hadoop.fs.Path(f"{folder}/snapshots/{BATCH_COL}=*/attempt=*/_SUCCESS"))]
+    ids = [int(n.split("=", 1)[1]) for n in done]
+    return max(ids) if ids else None
+
+
+def _changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshot rows (if any) plus the batches written after it, with their batch ids."""
+    changes = spark.read.parquet(f"{folder}/table").drop("attempt")
+    snap = _latest_snapshot(spark, folder)
+    if snap is None:
+        return changes
+    base = (spark.read.parquet(f"{folder}/snapshots").drop("attempt")
+            .where(F.col(BATCH_COL) == snap))
+    return base.unionByName(changes.where(F.col(BATCH_COL) > snap))
+
+
 def current_table(spark: SparkSession, folder: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """The newest value of every key across the batches written so far."""
-    changes = spark.read.parquet(f"{folder}/table").drop("attempt")
-    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v"))
+    latest = _changes(spark, folder).groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
+def compact(spark: SparkSession, folder: str, keys: Sequence[str], values: Sequence[str]) -> int | None:
+    """Write the current table as a snapshot at the newest batch id; later reads start from it.
+
+    Appends only: earlier batches stay where they are, but reads skip every batch up to the
+    snapshot, so their cost stops growing with the stream's age. Returns the snapshot's batch id.
+    """
+    changes = _changes(spark, folder)
+    newest = changes.agg(F.max(BATCH_COL)).first()[0]
+    if newest is None:
+        return None
+    snapshot = current_table(spark, folder, keys, values)
+    (snapshot.write.mode("errorifexists")
+     .parquet(f"{folder}/snapshots/{BATCH_COL}={newest}/attempt={uuid.uuid4().hex}"))
+    return int(newest)

@@ -70,3 +70,25 @@ def test_zone_traffic_stream_equals_batch(spark, scratch):
     result = zone_traffic_from(spark, source, zones, os.path.join(scratch, "state"), max_files_per_trigger=1)
     expected = zone_traffic_report(spark, folder)
     assert_same_rows(result.select("zone", "starts", "ends", "total").collect(), expected.collect())
+
+
+def test_compaction_keeps_results(spark, scratch):
+    from meridian.streaming.running import compact, current_table
+
+    table = data_dir("odd") + "/movie_ratings.parquet"
+    files = _split_into_files(spark, table, scratch, 4)
+    source = os.path.join(scratch, "incoming")
+    os.makedirs(source)
+    state = os.path.join(scratch, "state")
+    keys, values = ["movie_id"], ["n_ratings", "mean_rating"]
+    for f in files[:2]:
+        shutil.copy(f, source)
+    movie_rating_stats_from(spark, source, state, max_files_per_trigger=1)
+    assert compact(spark, state, keys, values) is not None
+    for f in files[2:]:
+        shutil.copy(f, source)
+    result = movie_rating_stats_from(spark, source, state, max_files_per_trigger=1)
+    expected = (spark.read.parquet(table).groupBy("movie_id")
+                .agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("mean_rating")))
+    assert_same_rows(result.collect(), expected.collect())
+    assert_same_rows(current_table(spark, state, keys, values).collect(), expected.collect())
