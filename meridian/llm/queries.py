@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 from meridian.llm.decontaminate import contamination
 from meridian.llm.embeddings import embedding_duplicates
 from meridian.llm.licenses import license_labels, license_spans
+from meridian.llm.packing import retrieval_packing
+from meridian.llm.quality import quality_scores
 from meridian.llm.shards import extendible_shards
 from meridian.llm.simhash import simhash_duplicates
+from meridian.llm.suffixes import remove_repeats
+from meridian.llm.token_output import packed_tokens
+from meridian.llm.toxicity import toxicity_scores
 from meridian.sources.tables import read_table
 
 
@@ -38,3 +43,31 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def simhash_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints differ in at most two bits."""
     return simhash_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score for every document, learned from heuristics that vote on it."""
+    return quality_scores(read_table(spark, tables_dir, "documents"))
+
+
+def packed_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as token ids in packed sequences of 2048."""
+    return packed_tokens(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document keeps once every passage of 400 bytes that occurs twice is cut out."""
+    found = remove_repeats(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned from two thirds of the labelled ones."""
+    return toxicity_scores(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def related_document_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document stands when related documents share sequences of 2048 tokens."""
+    found = retrieval_packing(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
