@@ -31,11 +31,11 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def anchored_pieces(data: np.ndarray, offsets: np.ndarray, min_bytes: int) -> tuple[np.ndarray, ...]:
-    """(row, first start, number of starts, anchor hash): the stretches of each row, grouped by their anchor."""
+    """(row, first start, number of starts, anchor hash, bytes from first start to anchor) of the stretches of each row."""
     window = min_bytes - ANCHOR_BYTES + 1
     empty = np.zeros(0, dtype=np.int64)
     if len(data) < min_bytes:
-        return empty, empty, empty, empty.astype(np.uint64)
+        return empty, empty, empty, empty.astype(np.uint64), empty
     grams = data.astype(np.uint64) + np.uint64(1)
     for k in range(ANCHOR_BYTES.bit_length() - 1):
         step = 1 << k
@@ -58,7 +58,7 @@ def anchored_pieces(data: np.ndarray, offsets: np.ndarray, min_bytes: int) -> tu
     first = np.flatnonzero(change)
     count = np.diff(np.append(first, len(anchor)))
     first, count = first[inside[first]], count[inside[first]]
-    return rows[first], first, count, grams[anchor[first]]
+    return rows[first], first, count, grams[anchor[first]], anchor[first] - first
 
 
 def suffix_array(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -159,24 +159,34 @@ def _runs(piece: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return piece[first], start[first], start[np.append(first[1:], len(piece)) - 1]
 
 
+#: Kinds of stretches that a split shard hands on, sorted by hash.
+_KIND = np.dtype([("stretch", "<u8"), ("content", "<i8"), ("start", "<i4")])
+
+
 def _search_shards(min_bytes: int):
-    """Runs of repeated starts, and for split anchors the hash of one stretch of each kind, shard by shard."""
+    """Runs of repeated starts, shard by shard, and the sorted stretches of shards that hold a part of an anchor's text."""
     def search(table: pa.RecordBatch) -> pa.RecordBatch:
-        anchor, content, starts, copies, split = (table.column(k).to_numpy(zero_copy_only=False) for k in range(1, 6))
-        pieces = table.column(6).to_pylist()
+        anchor, content, starts, copies, shards, reach = (table.column(k).to_numpy() for k in range(1, 7))
+        pieces = table.column(7).to_pylist()
         piece, start, repeated, first = repeated_starts(pieces, starts, copies, min_bytes)
         run, begin, end = _runs(piece[repeated], start[repeated])
-        ask = np.flatnonzero(first & split[piece])
+        ask = np.flatnonzero(first & (shards[piece] > 1))
+        piece, start = piece[ask], start[ask]
         flat = np.frombuffer(b"".join(pieces), dtype=np.uint8)
         sizes = np.array([len(p) for p in pieces])
-        at = (np.cumsum(sizes) - sizes)[piece[ask]] + start[ask]
-        stretch = hash_spans(flat, at, at + min_bytes).view(np.int64)
-        both = np.concatenate([run, piece[ask]])
+        at = (np.cumsum(sizes) - sizes)[piece] + start
+        kinds = np.empty(len(at), dtype=_KIND)
+        kinds["stretch"], kinds["content"], kinds["start"] = hash_spans(flat, at, at + min_bytes), content[piece], start
+        # Equal stretches lie equally far before their anchor, so lists of different distance never meet.
+        part = (reach[piece] - start) // 8 * 1_000_003 + (kinds["stretch"] % ((shards[piece] + 7) // 8).astype(np.uint64)).astype(np.int64)
+        order = np.lexsort((kinds["stretch"], part, anchor[piece]))
+        kinds, part, owner = kinds[order], part[order], anchor[piece][order]
+        edge = np.flatnonzero(np.concatenate([[True], (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])])) if len(part) else part
+        lists = [kinds[i:j].tobytes() for i, j in zip(edge, np.append(edge[1:], len(kinds)))]
         return pa.RecordBatch.from_arrays([
-            pa.array(anchor[both]), pa.array(content[both]), pa.array(np.concatenate([begin, start[ask]])),
-            pa.array(np.concatenate([end, start[ask]])),
-            pa.array(np.concatenate([np.zeros(len(run), np.int64), stretch]), mask=np.arange(len(both)) < len(run)),
-        ], ["anchor", "content", "first", "last", "stretch"])
+            pa.array(np.concatenate([anchor[run], owner[edge]])), pa.array(np.concatenate([content[run], part[edge]])),
+            pa.array(np.concatenate([begin, edge])), pa.array(np.concatenate([end, edge])),
+            pa.array([None] * len(run) + lists, type=pa.binary())], ["anchor", "content", "first", "last", "kinds"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -184,7 +194,7 @@ def _search_shards(min_bytes: int):
             if not batch.num_rows:
                 continue
             shard = batch.column(0).to_numpy()
-            lengths = np.diff(np.frombuffer(batch.column(6).buffers()[1], np.int32)[batch.column(6).offset:][:batch.num_rows + 1])
+            lengths = np.diff(np.frombuffer(batch.column(7).buffers()[1], np.int32)[batch.column(7).offset:][:batch.num_rows + 1])
             borders = np.flatnonzero(np.concatenate([[True], shard[1:] != shard[:-1]]))
             for i, j in zip(borders, np.append(borders[1:], batch.num_rows)):
                 more = int(lengths[i:j].sum())
@@ -199,6 +209,29 @@ def _search_shards(min_bytes: int):
     return run
 
 
+def _merge_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of starts whose stretch another shard of the same anchor holds too; rows come sorted by anchor and part."""
+    def merge(anchor: int, lists: list[bytes]) -> pa.RecordBatch:
+        kinds = np.frombuffer(b"".join(lists), dtype=_KIND)
+        everywhere = np.sort(kinds["stretch"])
+        places = np.searchsorted(everywhere, kinds["stretch"], "right") - np.searchsorted(everywhere, kinds["stretch"], "left")
+        found = np.sort(kinds[places > 1], order=["content", "start"])
+        content, first, last = _runs(found["content"], found["start"].astype(np.int64))
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(content), anchor)), pa.array(content), pa.array(first), pa.array(last)],
+                                          ["anchor", "content", "first", "last"])
+
+    key, held = None, []
+    for batch in batches:
+        for anchor, part, kinds in zip(*(c.to_pylist() for c in batch.columns)):
+            if key != (anchor, part):
+                if len(held) > 1:
+                    yield merge(key[0], held)
+                key, held = (anchor, part), []
+            held.append(kinds)
+    if len(held) > 1:
+        yield merge(key[0], held)
+
+
 def repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """(id, start, stop) of byte ranges of ``docs`` (id, text) that a repeated stretch covers; they may overlap."""
     kind = docs.schema["id"].dataType.simpleString()
@@ -206,30 +239,31 @@ def repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(1)):
-                row, first, count, anchor = anchored_pieces(block.data, block.offsets, min_bytes)
+                row, first, count, anchor, reach = anchored_pieces(block.data, block.offsets, min_bytes)
                 content = hash_spans(block.data, first, first + count + min_bytes - 1)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).take(pa.array(block.first + row)), pa.array(first - block.offsets[row]), pa.array(count),
-                    pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64))], ["id", "at", "starts", "anchor", "content"])
+                    pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)), pa.array(reach)],
+                    ["id", "at", "starts", "anchor", "content", "reach"])
 
     places = materialize(docs.where(F.octet_length("text") >= min_bytes).select("id", "text")
-                         .mapInArrow(find, f"id {kind}, at long, starts long, anchor long, content long"))
-    pieces = places.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(F.struct("id", "at", "starts")).alias("p"))
+                         .mapInArrow(find, f"id {kind}, at long, starts long, anchor long, content long, reach long"))
+    pieces = places.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(F.struct("id", "at", "starts", "reach")).alias("p"))
     anchors = (pieces.groupBy("anchor").agg(F.sum("copies").alias("n"), F.sum(F.col("p.starts") + min_bytes + 3).alias("b"))
-               .where("n > 1").select("anchor", F.ceil(F.col("b") / (SHARD_BYTES // 2)).cast("int").alias("shards")))
+               .where("n > 1").select("anchor", F.ceil(F.col("b") / SHARD_BYTES).cast("int").alias("shards")))
     wanted = (pieces.join(anchors, "anchor").groupBy("p.id")
-              .agg(F.collect_list(F.struct("anchor", "content", "copies", "shards", "p.at", "p.starts")).alias("wanted")))
+              .agg(F.collect_list(F.struct("anchor", "content", "copies", "shards", "p.at", "p.starts", "p.reach")).alias("wanted")))
     texts = (docs.join(wanted, "id").select(F.col("text").cast("binary").alias("text"), F.explode("wanted").alias("w"))
              .select(F.xxhash64("w.anchor", F.pmod("w.content", "w.shards")).alias("shard"), "w.anchor", "w.content", "w.starts", "w.copies",
-                     (F.col("w.shards") > 1).alias("split"),
+                     "w.shards", "w.reach",
                      F.substring("text", F.col("w.at").cast("int") + 1, (F.col("w.starts") + min_bytes - 1).cast("int")).alias("text")))
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = materialize(texts.repartition(tasks, "shard").sortWithinPartitions("shard")
-                        .mapInArrow(_search_shards(min_bytes), "anchor long, content long, first long, last long, stretch long"))
-    asked = found.where("stretch is not null")
-    elsewhere = asked.groupBy("stretch").count().where("count > 1").select("stretch")
-    runs = (found.where("stretch is null").unionByName(asked.join(elsewhere, "stretch").select(found.columns))
-            .select("anchor", "content", "first", "last"))
+                        .mapInArrow(_search_shards(min_bytes), "anchor long, content long, first long, last long, kinds binary"))
+    split = found.where("kinds is not null").select("anchor", F.col("content").alias("part"), "kinds")
+    merged = (split.repartition(tasks, "anchor", "part").sortWithinPartitions("anchor", "part")
+              .mapInArrow(_merge_shards, "anchor long, content long, first long, last long"))
+    runs = found.where("kinds is null").drop("kinds").unionByName(merged)
     return places.join(runs, ["anchor", "content"]).select(
         "id", (F.col("at") + F.col("first")).alias("start"), (F.col("at") + F.col("last") + min_bytes).alias("stop"))
 
