@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from meridian.llm.text import LOWER, concat_ranges, hash_spans, text_blocks, word_spans
 from meridian.llm.token_output import SEQUENCE_TOKENS, token_groups
-from meridian.llm.tokens import PieceEncoder, tokenizer_file
+from meridian.llm.tokens import shared_encoder, tokenizer_file
 
 #: Words are counted in this many hash buckets, which bounds the table of document frequencies.
 TERMS = 1 << 16
@@ -119,7 +119,7 @@ def retrieval_packing(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     idf = np.log1p((total - frequencies + 0.5) / (frequencies + 0.5))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, number = PieceEncoder(tokenizer_file(tokenizer_dir)), TaskContext.get().partitionId(), 0
+        encoder, part, number = shared_encoder(tokenizer_file(tokenizer_dir)), TaskContext.get().partitionId(), 0
         terms: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         read = 0
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meridian.llm.text import concat_ranges, text_blocks
-from meridian.llm.tokens import PieceEncoder, tokenizer_file
+from meridian.llm.tokens import PieceEncoder, shared_encoder, tokenizer_file
 
 SEQUENCE_TOKENS = 2048
 END_ID = 50256
@@ -103,7 +103,7 @@ def packed_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     an empty result; other columns are ignored.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, number = PieceEncoder(tokenizer_file(tokenizer_dir)), TaskContext.get().partitionId(), 0
+        encoder, part, number = shared_encoder(tokenizer_file(tokenizer_dir)), TaskContext.get().partitionId(), 0
         for names, ids, borders in token_groups(batches, encoder, end_id, GROUP_TOKENS):
             packed = pack_group(names, ids.astype("<u2"), borders, capacity, pad_id)
             for row in range(0, len(packed["matrix"]), 512):

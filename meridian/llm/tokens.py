@@ -8,6 +8,7 @@ to ids answers for those seen before, and only new pieces go through the tokeniz
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -88,3 +89,9 @@ class PieceEncoder:
         ids = pool[concat_ranges(at, count)]
         total = np.concatenate([[0], np.cumsum(count)])
         return ids, total[np.searchsorted(starts, offsets)]
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(path: str) -> PieceEncoder:
+    """One encoder for each Python worker, so the tasks that it runs learn from each other's pieces."""
+    return PieceEncoder(path)
