@@ -32,6 +32,8 @@ OTHER, BORDER, SYMBOLS = 26, 27, 28
 PREFIX_BYTES = (4, 5, 6)
 LONGEST_TOKEN = 40
 MIN_DOCS = 3
+#: Labelled documents that teach the weights, about: few enough to send their ids to every task.
+TRAINING_ROWS = 50_000
 THRESHOLD = 0.7
 
 _LETTER = byte_table((0x61, 0x7A), (0x80, 0xFF))
@@ -205,11 +207,11 @@ def toxic_beginnings(labelled: DataFrame, costs: np.ndarray, min_docs: int = MIN
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    label_col: str = "toxic", threshold: float = THRESHOLD) -> DataFrame:
+                    label_col: str = "toxic", threshold: float = THRESHOLD, training_rows: int = TRAINING_ROWS) -> DataFrame:
     """One row per document: its id, held_out, score (0 to 1) and predicted (1 from ``threshold`` on).
 
     ``labels`` (id, label 0 or 1) teach the weights, but only rows whose crc32 of the id modulo 3 is
-    not 1; the others are ``held_out``. Null labels teach nothing. Null and empty texts get the score
+    not 1 (the others are ``held_out``), and of those about ``training_rows``. Null labels teach nothing. Null and empty texts get the score
     of a document without any telling word; without usable labels every score is one half or less.
     Only the text of a document is looked at, and copies of a text teach once.
     """
@@ -217,9 +219,11 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     costs = trigram_costs(trigram_counts(rows))
     taught = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).alias("toxic")).where(~held_out)
-    labelled = rows.join(taught, "id")
-    once = materialize(labelled.groupBy(F.xxhash64("text").alias("same")).agg(F.min("id").alias("id"), F.max("toxic").alias("toxic")))
-    prior, keys, weights = toxic_beginnings(rows.join(once, "id").select("text", "toxic"), costs)
+    labelled = rows.select("id", F.xxhash64("text").alias("same")).join(taught, "id")
+    once = materialize(labelled.groupBy("same").agg(F.min("id").alias("id"), F.max("toxic").alias("toxic")))
+    share = min(1.0, training_rows / max(once.count(), 1))
+    chosen = once.where(F.pmod("same", F.lit(1_000_000)) < int(1_000_000 * share) + 1).select("id", "toxic")
+    prior, keys, weights = toxic_beginnings(rows.join(F.broadcast(chosen), "id").select("text", "toxic"), costs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restorer = Restorer(costs)
