@@ -16,7 +16,8 @@ from meridian.streaming import queries as streams
 _MODULES = {
     eateries: ["nearest_eateries", "eatery_pair_distances", "closest_eatery_pairs", "farthest_eatery_pairs",
                "eatery_proximity_report", "eatery_chain_counts"],
-    products: ["product_mean_rating", "product_mean_ratings", "similar_products", "fashion_lowest_rated_export"],
+    products: ["product_mean_rating", "product_mean_ratings", "similar_products", "fashion_lowest_rated_export",
+               "lowest_rated_products_by_mean", "better_rated_alternatives"],
     movies: ["movie_mean_ratings", "similar_movies", "movie_genre_tags", "genre_movie_counts",
              "selected_genre_counts", "genre_movie_stats", "most_rated_by_genre", "least_rated_by_genre",
              "best_rated_by_genre", "worst_rated_by_genre", "genre_rating_ranks", "genre_mean_ratings",
@@ -28,7 +29,7 @@ _MODULES = {
             "station_daily_means", "station_daypart_means", "station_weekday_profile", "heatmap_frames",
             "trip_distance_report", "trip_duration_by_user_type"],
     zones: ["zone_features", "station_zone_assignment", "zone_side_counts", "zone_traffic_report",
-            "zone_choropleth_data", "zone_pair_flows", "zone_daypart_means", "zone_distance_stats"],
+            "zone_choropleth_data", "zone_pair_flows", "zone_hourly_flows", "zone_daypart_means", "zone_distance_stats"],
     streams: ["station_daily_counts_stream", "zone_traffic_stream", "movie_rating_stats_stream"],
 }
 

@@ -36,7 +36,8 @@ def movie_stats(ratings: DataFrame) -> DataFrame:
 
 def genre_movie_stats_of(movies: DataFrame, ratings: DataFrame, genres: Sequence[str] = CHOSEN_GENRES,
                          min_exclusive: int = MIN_RATINGS_EXCLUSIVE) -> DataFrame:
-    tags = (movies.select("movie_id", "title", F.explode(split_tokens("genres")).alias("genre"))
+    # A film that lists a genre twice still stands once on its boards.
+    tags = (movies.select("movie_id", "title", F.explode(F.array_distinct(split_tokens("genres"))).alias("genre"))
             .where(F.col("genre").isin(list(genres))))
     stats = movie_stats(ratings).where(F.col("num_ratings") > min_exclusive)
     return tags.join(stats, "movie_id").select("genre", "movie_id", "title", "num_ratings", "average_rating")
@@ -178,7 +179,7 @@ def movie_year_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.try_divide(F.sum("_s"), F.sum("_n")).alias("mean_rating"))
 
 
-_STATS_SQL = """tags AS (SELECT movie_id, unnest(string_split(genres, '|')) AS genre FROM movies),
+_STATS_SQL = """tags AS (SELECT movie_id, unnest(list_distinct(string_split(genres, '|'))) AS genre FROM movies),
 stats AS (SELECT movie_id, count(*) AS num_ratings, avg(rating) AS average_rating FROM movie_ratings GROUP BY movie_id),
 gs AS (SELECT t.genre, t.movie_id, m.title, s.num_ratings, s.average_rating
        FROM tags t JOIN stats s USING (movie_id) JOIN movies m USING (movie_id)
@@ -243,7 +244,7 @@ t AS (SELECT user_id, r AS t FROM m WHERE movie_id = 589),
 dots AS (SELECT m.movie_id, sum(m.r * t.t) AS dot FROM m JOIN t USING (user_id) WHERE m.movie_id <> 589
          GROUP BY m.movie_id),
 norms AS (SELECT movie_id, sqrt(sum(r * r)) AS n FROM m GROUP BY movie_id),
-s AS (SELECT dots.movie_id, mv.title, dot / (norms.n * (SELECT sqrt(sum(t * t)) FROM t)) AS similarity
+s AS (SELECT dots.movie_id, mv.title, round(dot / (norms.n * (SELECT sqrt(sum(t * t)) FROM t)), 12) AS similarity
       FROM dots JOIN norms USING (movie_id) JOIN movies mv ON mv.movie_id = dots.movie_id)
 SELECT CAST(row_number() OVER (ORDER BY similarity DESC, movie_id) AS INTEGER) AS position, movie_id, title, similarity
 FROM s ORDER BY similarity DESC, movie_id LIMIT 10"""

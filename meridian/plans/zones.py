@@ -16,7 +16,7 @@ from meridian.operators.aggregates import distance_summary
 from meridian.operators.polygons import locate_points, zone_polygons, zones_from_taxi_table
 from meridian.plans._sql import DAY_PART_SQL
 from meridian.plans.trips import distances, station_trip_counts_of
-from meridian.session import materialize
+from meridian.session import materialize, scratch_path
 from meridian.sources.tables import read_table
 
 
@@ -92,28 +92,37 @@ def zone_side_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return zone_side_counts_of(read_table(spark, tables_dir, "bike_trips"), _zones(spark, tables_dir))
 
 
-def zone_traffic_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Starts, ends and total per zone name, busiest first; totals sum to twice the trips."""
-    traffic = zone_traffic_of(read_table(spark, tables_dir, "bike_trips"), _zones(spark, tables_dir))
+def choropleth_of(traffic: DataFrame, zones: DataFrame) -> DataFrame:
+    """Every zone feature's geometry beside the total of its zone name."""
+    named = traffic.where(F.col("zone").isNotNull()).select("zone", "total")
+    return (zones.where(F.col("geometry_type").isNotNull()).join(named, "zone", "left")
+            .select("feature_index", "zone", F.coalesce(F.col("total"), F.lit(0)).cast("bigint").alias("total"),
+                    "geometry_type", "coordinates"))
+
+
+def zone_traffic_report(spark: SparkSession, tables_dir: str, map_path: str | None = None) -> DataFrame:
+    """Starts, ends and total per zone name, busiest first; totals sum to twice the trips.
+
+    The data behind a choropleth map of the same totals is written as Parquet to ``map_path``, a new
+    folder, which defaults to one in the checkpoint folder.
+    """
+    zones = _zones(spark, tables_dir)
+    traffic = materialize(zone_traffic_of(read_table(spark, tables_dir, "bike_trips"), zones))
+    choropleth_of(traffic, zones).write.mode("errorifexists").parquet(map_path or scratch_path(spark, "zone-map"))
     return traffic.select("zone", "starts", "ends", "total").orderBy(F.col("total").desc(), "zone")
 
 
 def zone_choropleth_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each zone feature's geometry beside its zone name's total of trip starts plus ends."""
     zones = _zones(spark, tables_dir)
-    traffic = zone_traffic_of(read_table(spark, tables_dir, "bike_trips"), zones).where(F.col("zone").isNotNull())
-    features = zones.where(F.col("geometry_type").isNotNull())
-    return (features.join(traffic.select("zone", "total"), "zone", "left")
-            .select("feature_index", "zone", F.coalesce(F.col("total"), F.lit(0)).cast("bigint").alias("total"),
-                    "geometry_type", "coordinates"))
+    return choropleth_of(zone_traffic_of(read_table(spark, tables_dir, "bike_trips"), zones), zones)
 
 
-def zone_pair_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trips between each origin zone and destination zone, null zones included."""
-    trips = read_table(spark, tables_dir, "bike_trips")
+def _flows(spark: SparkSession, tables_dir: str, trips: DataFrame, *more: str) -> DataFrame:
+    """Trips between zones; ``more`` columns part the counts further."""
     cols = ["start_station_id", "start_station_latitude", "start_station_longitude",
             "end_station_id", "end_station_latitude", "end_station_longitude"]
-    flows = materialize(trips.groupBy(*cols).agg(F.count(F.lit(1)).alias("trips")))
+    flows = materialize(trips.groupBy(*cols, *more).agg(F.count(F.lit(1)).alias("trips")))
     positions = (flows.select(F.col("start_station_latitude").alias("latitude"),
                               F.col("start_station_longitude").alias("longitude"))
                  .unionByName(flows.select(F.col("end_station_latitude").alias("latitude"),
@@ -123,7 +132,18 @@ def zone_pair_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
                       "start_zone", None)
     flows = with_zone(flows, lookup, "end_station_id", "end_station_latitude", "end_station_longitude",
                       "end_zone", None)
-    return flows.groupBy("start_zone", "end_zone").agg(F.sum("trips").alias("trips"))
+    return flows.groupBy("start_zone", "end_zone", *more).agg(F.sum("trips").alias("trips"))
+
+
+def zone_pair_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips between each origin zone and destination zone, null zones included."""
+    return _flows(spark, tables_dir, read_table(spark, tables_dir, "bike_trips"))
+
+
+def zone_hourly_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips between each origin zone and destination zone for every hour of the day, null zones included."""
+    trips = read_table(spark, tables_dir, "bike_trips").withColumn("hour", F.hour("start_time"))
+    return _flows(spark, tables_dir, trips, "hour").select("start_zone", "end_zone", "hour", "trips")
 
 
 def zone_daypart_means(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -218,6 +238,9 @@ LEFT JOIN located ls ON ls.px = b.start_station_longitude AND ls.py = b.start_st
 LEFT JOIN located le ON le.px = b.end_station_longitude AND le.py = b.end_station_latitude
 GROUP BY ALL"""
 
+ZONE_HOURLY_FLOWS_SQL = ZONE_PAIR_FLOWS_SQL.replace(
+    "END AS end_zone, count(*)", "END AS end_zone, CAST(hour(b.start_time) AS INTEGER) AS hour, count(*)")
+
 ZONE_DAYPART_MEANS_SQL = f"""WITH pts AS (
   SELECT DISTINCT start_station_longitude AS px, start_station_latitude AS py FROM bike_trips
   WHERE start_station_latitude IS NOT NULL AND start_station_longitude IS NOT NULL), {_LOCATE_SQL},
