@@ -1,10 +1,10 @@
 """Remove long passages that occur more than once in a corpus, found with suffix arrays.
 
 A suffix array over a whole corpus would not fit anywhere, so the text is dealt into shards by content.
-Every stretch of ``min_bytes`` holds an anchor: the 32 bytes with the smallest hash in it. Equal
-stretches have equal anchors, so all places with one anchor go to one shard, each with just the text
-that its stretches cover. Anchors that occur once cannot lie in a repeat and go nowhere, and equal
-pieces of text travel once, with their number.
+Every stretch of ``min_bytes`` holds the 32 bytes with the smallest hash in it. With the half of the
+stretch that lies on their longer side, these make its anchor. Equal stretches have equal anchors, so all
+places with one anchor go to one shard, each with just the text that its stretches cover. Anchors that
+occur once cannot lie in a repeat and go nowhere, and equal pieces of text travel once, with their number.
 
 Each shard sorts all suffixes of its pieces by Larsson and Sadakane's doubling and measures the common
 prefixes of neighbours by Kasai's rule. An anchor with too much text for one shard is split over
@@ -31,7 +31,7 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def anchored_pieces(data: np.ndarray, offsets: np.ndarray, min_bytes: int) -> tuple[np.ndarray, ...]:
-    """(row, first start, number of starts, anchor hash, bytes from first start to anchor) of the stretches of each row."""
+    """(row, first start, number of starts, anchor hash, bytes from first start to smallest hash) of the stretches of each row."""
     window = min_bytes - ANCHOR_BYTES + 1
     empty = np.zeros(0, dtype=np.int64)
     if len(data) < min_bytes:
@@ -58,7 +58,14 @@ def anchored_pieces(data: np.ndarray, offsets: np.ndarray, min_bytes: int) -> tu
     first = np.flatnonzero(change)
     count = np.diff(np.append(first, len(anchor)))
     first, count = first[inside[first]], count[inside[first]]
-    return rows[first], first, count, grams[anchor[first]], anchor[first] - first
+    reach, half = anchor[first] - first, (min_bytes - ANCHOR_BYTES) // 2
+    before = np.clip(reach - half + 1, 0, count)
+    at = np.concatenate([anchor[first] - half, anchor[first]])
+    first, count = np.concatenate([first, first + before]), np.concatenate([before, count - before])
+    reach = np.concatenate([reach, reach - before])
+    some = count > 0
+    first, count, reach, at = first[some], count[some], reach[some], at[some]
+    return rows[first], first, count, hash_spans(data, at, at + half + ANCHOR_BYTES), reach
 
 
 def suffix_array(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -96,24 +103,23 @@ def suffix_array(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     return array, rank.astype(np.int64)
 
 
-def common_prefixes(text: np.ndarray, array: np.ndarray, most: int, lane: int = 512) -> np.ndarray:
+def common_prefixes(text: np.ndarray, array: np.ndarray, most: int, begin: np.ndarray, count: np.ndarray) -> np.ndarray:
     """Bytes that each suffix shares with the one before it in ``array``, counted up to ``most``.
 
-    By Kasai's rule the next position of the text shares at most one byte less than this one, so
-    little is compared twice. Many stretches of the text take their steps side by side.
+    Only the ``count`` suffixes from each position of ``begin`` are measured; the others get 0. By Kasai's
+    rule the next position of the text shares at most one byte less than this one, so little is compared
+    twice. All ranges take their steps side by side.
     """
-    size = len(text)
     padded = np.concatenate([text, np.zeros(most + 16, np.uint8)])
     words = np.ndarray((len(padded) - 7,), dtype="<u8", buffer=padded, strides=(1,))
-    before = np.full(size, -1, dtype=np.int64)
+    before = np.full(len(text), -1, dtype=np.int64)
     before[array[1:]] = array[:-1]
-    shared = np.zeros(size, dtype=np.int64)
-    start = np.arange(0, size, lane)
-    running = np.zeros(len(start), dtype=np.int64)
-    for step in range(min(lane, size)):
-        here = start + step
-        if here[-1] >= size:
-            start, running, here = start[:-1], running[:-1], here[:-1]
+    shared = np.zeros(len(text), dtype=np.int64)
+    longest = np.argsort(-count, kind="stable")
+    begin, ranges = begin[longest], np.searchsorted(-count[longest], -np.arange(count.max(initial=0)), "left")
+    running = np.zeros(len(begin), dtype=np.int64)
+    for step, going in enumerate(ranges):
+        here, running = begin[:going] + step, running[:going]
         other = before[here]
         live = np.flatnonzero((other >= 0) & (running < most))
         while len(live):
@@ -125,9 +131,7 @@ def common_prefixes(text: np.ndarray, array: np.ndarray, most: int, lane: int =
         running[other < 0] = 0
         shared[here] = np.minimum(running, most)
         running = np.maximum(shared[here] - 1, 0)
-    result = np.zeros(size, dtype=np.int64)
-    result[1:] = shared[array[1:]]
-    return result
+    return shared[array]
 
 
 def repeated_starts(pieces: list[bytes], starts: np.ndarray, copies: np.ndarray, min_bytes: int) -> tuple[np.ndarray, ...]:
@@ -141,8 +145,9 @@ def repeated_starts(pieces: list[bytes], starts: np.ndarray, copies: np.ndarray,
     sizes = np.array([len(p) + 4 for p in pieces])
     array, _ = suffix_array(text, min_bytes)
     kind = np.empty(len(text), dtype=np.int64)
-    kind[array] = np.cumsum(common_prefixes(text, array, min_bytes) < min_bytes)
-    kind = kind[concat_ranges(np.cumsum(sizes) - sizes, starts)]
+    begin = np.cumsum(sizes) - sizes
+    kind[array] = np.cumsum(common_prefixes(text, array, min_bytes, begin, starts) < min_bytes)
+    kind = kind[concat_ranges(begin, starts)]
     piece = np.repeat(np.arange(len(pieces)), starts)
     places = np.bincount(kind, weights=copies[piece])
     first = np.zeros(len(kind), dtype=bool)
