@@ -8,7 +8,7 @@ zone name merge into one zone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meridian.functions.time import day_part
@@ -162,15 +162,28 @@ def zone_daypart_means(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zone_distance_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trips, mean, maximum and approximate median distance per start zone."""
-    trips = distances(read_table(spark, tables_dir, "bike_trips")).where(F.col("distance_m").isNotNull())
+    """Trips, mean, maximum and median distance per start zone.
+
+    Trips are counted per pair of station positions first, since the distance depends on nothing else.
+    The median is the distance of the middle trip, the lower one of an even number.
+    """
     keys = ["start_station_id", "start_station_latitude", "start_station_longitude"]
-    starts = trips.select(F.col("start_station_latitude").alias("latitude"),
-                          F.col("start_station_longitude").alias("longitude")).distinct()
-    lookup = position_zones(starts, _zones(spark, tables_dir))
-    zoned = with_zone(trips.select(*keys, "distance_m"), lookup, *keys, "zone", None)
-    return distance_summary(zoned, "distance_m", keys=["zone"]).select("zone", "n_trips", "mean_m", "max_m",
-                                                                     "median_m")
+    trips = read_table(spark, tables_dir, "bike_trips")
+    routes = materialize(trips.groupBy(*keys, "end_station_id", "end_station_latitude", "end_station_longitude")
+                         .agg(F.count(F.lit(1)).alias("trips")))
+    routes = distances(routes).where(F.col("distance_m").isNotNull())
+    lookup = position_zones(routes.select(F.col("start_station_latitude").alias("latitude"),
+                                          F.col("start_station_longitude").alias("longitude")),
+                            _zones(spark, tables_dir))
+    per_distance = (with_zone(routes, lookup, *keys, "zone", None)
+                    .groupBy("zone", "distance_m").agg(F.sum("trips").alias("trips")))
+    zone = Window.partitionBy("zone")
+    ranked = per_distance.select("zone", "distance_m", "trips", F.sum("trips").over(zone.orderBy("distance_m")).alias("rank"),
+                                 F.sum("trips").over(zone).alias("all"))
+    return ranked.groupBy("zone").agg(
+        F.sum("trips").alias("n_trips"), (F.sum(F.col("distance_m") * F.col("trips")) / F.sum("trips")).alias("mean_m"),
+        F.max("distance_m").alias("max_m"),
+        F.min(F.when(2 * F.col("rank") >= F.col("all"), F.col("distance_m"))).alias("median_m"))
 
 
 # Equivalent SQL: ray casting over every edge, without the band index.

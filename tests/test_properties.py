@@ -120,3 +120,16 @@ def test_results_do_not_depend_on_shuffle_partitions(spark):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     for n in names:
         assert_same_rows(results["3"][n], results["17"][n], rel=1e-9)
+
+
+def test_cooccurrence_plan_stays_bounded():
+    """Fifty million ratings of 200,000 films, one film with a tenth of them, on 2,000 cores: under 17,000 tasks."""
+    from meridian.operators.cooccurrence import DEFAULT_CELL_ROWS, plan_blocks, plan_groups
+
+    blocks = plan_blocks(200_000, 50_000_000, parallel=2000)
+    rows = [45_000_000 // blocks] * blocks
+    rows[3] += 5_000_000
+    chunks, partitions = plan_groups(rows, parallel=2000)
+    assert partitions < 17_000
+    assert all(2 * n / c <= DEFAULT_CELL_ROWS for n, c in zip(rows, chunks))
+    assert sum(c > 1 for c in chunks) == 1
