@@ -2,7 +2,8 @@
 
 Each function reads its input table as a stream (files arriving in a folder, or one file), brings
 the output table up to date with everything that has arrived, and returns the current table. A
-second call with the same source resumes from the saved progress and reads only new files.
+second call with the same source resumes from the saved progress and reads only new files. If files
+already read were replaced or removed, it starts again from the files present.
 """
 
 from __future__ import annotations
@@ -14,26 +15,25 @@ from meridian.operators.polygons import ZoneIndex, zones_from_taxi_table
 from meridian.plans.trips import trip_ends
 from meridian.plans.zones import ZONE_TRAFFIC_REPORT_SQL, position_zones, with_zone
 from meridian.sources.tables import read_table, stream_table, table_path
-from meridian.streaming.running import current_table, run_running_aggregate, state_folder
+from meridian.streaming.running import running_table, state_folder
 
 
 def movie_rating_stats_from(spark: SparkSession, ratings_source: str, folder: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     folder = folder or state_folder(spark, "movie_rating_stats", ratings_source)
     stream = stream_table(spark, ratings_source, max_files_per_trigger)
-    run_running_aggregate(stream, [F.col("movie_id")],
-                          [F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("mean_rating")], folder)
-    return current_table(spark, folder, ["movie_id"], ["n_ratings", "mean_rating"])
+    return running_table(spark, ratings_source, stream, folder, [F.col("movie_id")],
+                         [F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("mean_rating")],
+                         ["movie_id"], ["n_ratings", "mean_rating"])
 
 
 def station_daily_counts_from(spark: SparkSession, trips_source: str, folder: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     folder = folder or state_folder(spark, "station_daily_counts", trips_source)
     stream = stream_table(spark, trips_source, max_files_per_trigger)
-    run_running_aggregate(stream, [F.col("start_station_id").alias("station_id"),
-                                   F.to_date("start_time").alias("day")],
-                          [F.count(F.lit(1)).alias("starts")], folder)
-    return current_table(spark, folder, ["station_id", "day"], ["starts"])
+    return running_table(spark, trips_source, stream, folder,
+                         [F.col("start_station_id").alias("station_id"), F.to_date("start_time").alias("day")],
+                         [F.count(F.lit(1)).alias("starts")], ["station_id", "day"], ["starts"])
 
 
 def zone_traffic_from(spark: SparkSession, trips_source: str, zones: DataFrame, folder: str | None = None,
@@ -47,9 +47,9 @@ def zone_traffic_from(spark: SparkSession, trips_source: str, zones: DataFrame,
         lookup = position_zones(batch, index)
         return with_zone(batch, lookup, "station_id", "latitude", "longitude", "zone", None)
 
-    run_running_aggregate(ends, [F.col(c) for c in ("side", "station_id", "latitude", "longitude")],
-                          [F.count(F.lit(1)).alias("trips")], folder, enrich=enrich)
-    positions = current_table(spark, folder, ["side", "station_id", "latitude", "longitude"], ["trips", "zone"])
+    keys = ["side", "station_id", "latitude", "longitude"]
+    positions = running_table(spark, trips_source, ends, folder, [F.col(c) for c in keys],
+                              [F.count(F.lit(1)).alias("trips")], keys, ["trips", "zone"], enrich)
     return positions.groupBy("zone").agg(
         F.sum(F.when(F.col("side") == "start", F.col("trips")).otherwise(0)).alias("starts"),
         F.sum(F.when(F.col("side") == "end", F.col("trips")).otherwise(0)).alias("ends"),

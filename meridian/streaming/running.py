@@ -11,6 +11,9 @@ writes the same rows again under a new attempt. Rows of one batch are identical
 and an interrupted attempt holds a subset of them, so taking the newest batch per key counts no
 row twice and misses none. Nothing is ever deleted or overwritten. No watermark is used, because
 late rows must still count; the state therefore holds one entry per key.
+
+Replaced input: ``running_table`` notes the files of the source, with size and time. If one of them
+has changed or gone, the saved state counts rows that no longer exist, so a fresh state is begun beside it.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ from pyspark.sql import functions as F
 from meridian.session import checkpoint_root
 
 BATCH_COL = "batch"
+#: Batches after which ``running_table`` writes a snapshot.
+COMPACT_BATCHES = 20
 
 
 def state_folder(spark: SparkSession, name: str, source: str) -> str:
@@ -40,8 +45,15 @@ def run_running_aggregate(stream: DataFrame, keys: Sequence[Column], aggs: Seque
     table = f"{folder}/table"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        out = enrich(batch) if enrich else batch
-        out.write.mode("errorifexists").parquet(f"{table}/{BATCH_COL}={batch_id}/attempt={uuid.uuid4().hex}")
+        target = f"{table}/{BATCH_COL}={batch_id}/attempt={uuid.uuid4().hex}"
+        if enrich is None:
+            batch.write.mode("errorifexists").parquet(target)
+            return
+        batch.persist()  # enriching reads the batch more than once
+        try:
+            enrich(batch).write.mode("errorifexists").parquet(target)
+        finally:
+            batch.unpersist()
 
     writer = (stream.groupBy(*keys).agg(*aggs).writeStream.outputMode("update")
               .option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(write_batch))
@@ -55,14 +67,52 @@ def run_running_aggregate(stream: DataFrame, keys: Sequence[Column], aggs: Seque
     return query
 
 
+def _finished(spark: SparkSession, pattern: str) -> list:
+    """Paths of the ``_SUCCESS`` marks that match ``pattern``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [status.getPath() for status in found or ()]
+
+
+def note_files(spark: SparkSession, folder: str, source: str) -> str:
+    """Record the files of ``source`` and return the folder of the state that fits them.
+
+    That is ``folder`` itself, or after the nth replacement of files already recorded ``folder/restart-n``.
+    """
+    log, keys = f"{folder}/files", ["path", "modificationTime", "length"]
+    now = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source).select(*keys)
+    restarts, new = 0, now
+    if _finished(spark, log):
+        noted = spark.read.parquet(log)
+        restarts = noted.agg(F.max("restarts")).first()[0] or 0
+        noted = noted.where(F.col("restarts") == restarts)
+        if noted.join(now, keys, "left_anti").isEmpty():
+            new = now.join(noted, keys, "left_anti")
+        else:
+            restarts += 1
+    if not new.isEmpty():
+        new.withColumn("restarts", F.lit(restarts)).write.mode("append").parquet(log)
+    return f"{folder}/restart-{restarts}" if restarts else folder
+
+
+def running_table(spark: SparkSession, source: str, stream: DataFrame, folder: str, keys: Sequence[Column],
+                  aggs: Sequence[Column], names: Sequence[str], values: Sequence[str],
+                  enrich: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Bring the running aggregate of ``stream`` up to date with the files of ``source`` and return it.
+
+    ``names`` and ``values`` are the key and value columns of the table.
+    """
+    state = note_files(spark, folder, source)
+    progress = run_running_aggregate(stream, keys, aggs, state, enrich).lastProgress
+    note_files(spark, folder, source)  # files that came while the stream started
+    if progress and progress["batchId"] - (_latest_snapshot(spark, state) or 0) >= COMPACT_BATCHES:
+        compact(spark, state, names, values)
+    return current_table(spark, state, names, values)
+
+
 def _latest_snapshot(spark: SparkSession, folder: str) -> int | None:
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(f"{folder}/snapshots")
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    done = [s.getPath().getParent().getParent().getName() for s in fs.globStatus(
-        jvm.org.apache.hadoop.fs.Path(f"{folder}/snapshots/{BATCH_COL}=*/attempt=*/_SUCCESS"))]
+    done = [path.getParent().getParent().getName()
+            for path in _finished(spark, f"{folder}/snapshots/{BATCH_COL}=*/attempt=*")]
     ids = [int(n.split("=", 1)[1]) for n in done]
     return max(ids) if ids else None
 

@@ -92,3 +92,20 @@ def test_compaction_keeps_results(spark, scratch):
                 .agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("mean_rating")))
     assert_same_rows(result.collect(), expected.collect())
     assert_same_rows(current_table(spark, state, keys, values).collect(), expected.collect())
+
+
+def test_replaced_table_gives_the_new_answer(spark, scratch, monkeypatch):
+    from meridian.streaming import running
+
+    monkeypatch.setattr(running, "COMPACT_BATCHES", 1)
+    source, state = os.path.join(scratch, "ratings.parquet"), os.path.join(scratch, "state")
+    schema = "movie_id long, rating double"
+    for rows in ([(1, 4.0), (1, 2.0), (2, 5.0)], [(1, 1.0), (3, 3.0)], [(3, 2.0)]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(source)
+        for _ in range(2):
+            found = {r["movie_id"]: (r["n_ratings"], r["mean_rating"])
+                     for r in movie_rating_stats_from(spark, source, state).collect()}
+            ratings = {m: [r for n, r in rows if n == m] for m, _ in rows}
+            assert found == {m: (len(r), sum(r) / len(r)) for m, r in ratings.items()}
+    spark.createDataFrame([(3, 4.0)], schema).coalesce(1).write.mode("append").parquet(source)
+    assert movie_rating_stats_from(spark, source, state).collect()[0]["n_ratings"] == 2
