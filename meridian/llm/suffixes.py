@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meridian.llm.text import concat_ranges, hash_spans, text_blocks
-from meridian.session import materialize
+from meridian.session import materialize, scratch_path
 
 MIN_BYTES = 400
 ANCHOR_BYTES = 32
@@ -251,8 +251,10 @@ def repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
                     pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)), pa.array(reach)],
                     ["id", "at", "starts", "anchor", "content", "reach"])
 
-    places = materialize(docs.where(F.octet_length("text") >= min_bytes).select("id", "text")
-                         .mapInArrow(find, f"id {kind}, at long, starts long, anchor long, content long, reach long"))
+    path = scratch_path(docs.sparkSession, "places")  # Parquet takes less disk than a checkpoint
+    (docs.where(F.octet_length("text") >= min_bytes).select("id", "text")
+     .mapInArrow(find, f"id {kind}, at long, starts long, anchor long, content long, reach long").write.parquet(path))
+    places = docs.sparkSession.read.parquet(path)
     pieces = places.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(F.struct("id", "at", "starts", "reach")).alias("p"))
     anchors = (pieces.groupBy("anchor").agg(F.sum("copies").alias("n"), F.sum(F.col("p.starts") + min_bytes + 3).alias("b"))
                .where("n > 1").select("anchor", F.ceil(F.col("b") / SHARD_BYTES).cast("int").alias("shards")))
