@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import SparkSession
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "meridian",
@@ -67,12 +70,30 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """DataFrames made in this block delete their shuffle files as soon as they have run.
 
-def materialize(df):
+    Otherwise the files stay on the executors' disks until the driver happens to collect garbage.
+    Running such a DataFrame a second time writes them again.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP, None)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it in the shared checkpoint folder, cutting its lineage.
 
-    Used for small aggregated tables that several branches of a plan read, so the large input
-    behind them is scanned once, and a lost executor does not force recomputing it.
+    Used for tables that several branches of a plan read, so the large input behind them is scanned
+    once, and a lost executor does not force recomputing it.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    with short_lived_shuffles(df.sparkSession):
+        return df.select("*").checkpoint(eager=True)
