@@ -23,7 +23,7 @@ _MODULES = {
              "best_rated_by_genre", "worst_rated_by_genre", "genre_rating_ranks", "genre_mean_ratings",
              "genre_leaderboard_report", "movie_mean_similarity_report", "movie_year_stats"],
     recommend: ["rating_split", "user_movie_matrix", "user_mean_ratings", "mean_baseline_predictions",
-                "user_cosine_similarity", "user_cf_predictions", "baseline_cf_evaluation", "als_predictions",
+                "user_cosine_similarity", "user_neighbours", "user_cf_predictions", "baseline_cf_evaluation", "als_predictions",
                 "als_grid_scores", "als_tuning_evaluation", "recommender_comparison"],
     trips: ["station_trip_counts", "station_positions", "trip_distances", "trip_time_parts",
             "station_daily_means", "station_daypart_means", "station_weekday_profile", "heatmap_frames",
