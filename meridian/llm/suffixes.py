@@ -238,9 +238,10 @@ def _merge_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """(id, start, stop) of byte ranges of ``docs`` (id, text) that a repeated stretch covers; they may overlap."""
-    kind = docs.schema["id"].dataType.simpleString()
+    """(row, start, stop) of byte ranges of ``docs`` (row, text) that a repeated stretch covers; they may overlap.
 
+    ``row`` is a whole number and never null. Rows may share it if their texts are equal.
+    """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(1)):
@@ -249,16 +250,17 @@ def repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).take(pa.array(block.first + row)), pa.array(first - block.offsets[row]), pa.array(count),
                     pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)), pa.array(reach)],
-                    ["id", "at", "starts", "anchor", "content", "reach"])
+                    ["row", "at", "starts", "anchor", "content", "reach"])
 
-    places = materialize(docs.where(F.octet_length("text") >= min_bytes).select("id", "text")
-                         .mapInArrow(find, f"id {kind}, at long, starts long, anchor long, content long, reach long"))
-    pieces = places.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(F.struct("id", "at", "starts", "reach")).alias("p"))
+    places = materialize(docs.where(F.octet_length("text") >= min_bytes).select("row", "text")
+                         .mapInArrow(find, "row long, at long, starts long, anchor long, content long, reach long"))
+    pieces = places.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(F.struct("row", "at", "starts", "reach")).alias("p"))
     anchors = (pieces.groupBy("anchor").agg(F.sum("copies").alias("n"), F.sum(F.col("p.starts") + min_bytes + 3).alias("b"))
                .where("n > 1").select("anchor", F.ceil(F.col("b") / SHARD_BYTES).cast("int").alias("shards")))
-    wanted = (pieces.join(anchors, "anchor").groupBy("p.id")
+    wanted = (pieces.join(anchors, "anchor").groupBy("p.row")
               .agg(F.collect_list(F.struct("anchor", "content", "copies", "shards", "p.at", "p.starts", "p.reach")).alias("wanted")))
-    texts = (docs.join(wanted, "id").select(F.col("text").cast("binary").alias("text"), F.explode("wanted").alias("w"))
+    # Rows that share a key have the same text, and one of them is enough to search it.
+    texts = (docs.join(wanted, "row").dropDuplicates(["row"]).select(F.col("text").cast("binary").alias("text"), F.explode("wanted").alias("w"))
              .select(F.xxhash64("w.anchor", F.pmod("w.content", "w.shards")).alias("shard"), "w.anchor", "w.content", "w.starts", "w.copies",
                      "w.shards", "w.reach",
                      F.substring("text", F.col("w.at").cast("int") + 1, (F.col("w.starts") + min_bytes - 1).cast("int")).alias("text")))
@@ -270,7 +272,7 @@ def repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
               .mapInArrow(_merge_shards, "anchor long, content long, first long, last long"))
     runs = found.where("kinds is null").drop("kinds").unionByName(merged)
     return places.join(runs, ["anchor", "content"]).select(
-        "id", (F.col("at") + F.col("first")).alias("start"), (F.col("at") + F.col("last") + min_bytes).alias("stop"))
+        "row", (F.col("at") + F.col("first")).alias("start"), (F.col("at") + F.col("last") + min_bytes).alias("stop"))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -279,10 +281,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Every byte goes that lies in a stretch of ``min_bytes`` which also starts anywhere else, in the same
     document or another; all copies lose it. ``kept`` joins the remaining bytes, as binary, since a cut
     may part a character. Null and empty texts keep nothing and lose nothing; an empty table gives an
-    empty result; other columns are ignored. Ids are unique.
+    empty result; other columns are ignored. Ids may be null or occur more than once.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    cuts = repeated_passages(rows, min_bytes).groupBy("id").agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("cuts"))
+    # A key made from the row itself stays the same when the table is read again, so no copy of the texts is stored.
+    rows = rows.withColumn("row", F.xxhash64("id", "text"))
+    cuts = repeated_passages(rows.select("row", "text"), min_bytes).groupBy("row").agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("cuts"))
     span = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -305,6 +309,6 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                                               pa.array(removed, type=span), pa.array(kept, type=pa.binary())], ["id", "n_bytes", "removed", "kept"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    return (rows.join(cuts, "id", "left").select("id", F.col("text").cast("binary").alias("text"), "cuts")
+    return (rows.join(cuts, "row", "left").select("id", F.col("text").cast("binary").alias("text"), "cuts")
             .mapInArrow(cut, f"id {kind}, n_bytes long, removed array<struct<start:bigint,stop:bigint>>, kept binary")
             .withColumnRenamed("id", id_col))

@@ -101,3 +101,12 @@ def test_repeated_passages(documents, prose, monkeypatch):
         found = {r.doc_id: r for r in suffixes.remove_repeats(documents(rows)).collect()}
         assert {i: bytes(r.kept) for i, r in found.items()} == expected
         assert all(r.n_bytes - sum(c.stop - c.start for c in r.removed) == len(r.kept) for r in found.values())
+
+
+def test_repeated_passages_with_null_and_repeated_ids(documents, prose):
+    shared = prose(1, 70)
+    rows = [(None, "first " + shared), (1, shared + prose(2, 20)), (2, prose(3, 20) + shared), (3, prose(4, 90)), (3, prose(5, 90)),
+            (4, prose(6, 90)), (4, prose(6, 90)), (None, prose(7, 90))]
+    expected = without_repeats({n: t.encode() for n, (_, t) in enumerate(rows)}, 400)
+    found = [(r.doc_id, bytes(r.kept)) for r in suffixes.remove_repeats(documents(rows)).collect()]
+    assert sorted(found, key=str) == sorted(((i, expected[n]) for n, (i, _) in enumerate(rows)), key=str)
