@@ -178,7 +178,7 @@ def _linear_model(rows: DataFrame, votes: DataFrame, posterior: dict[int, float]
 
     share = min(1.0, training_rows / total)
     chosen = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1_000_000)) < int(1_000_000 * share) + 1
-    sample = rows.where(chosen).join(F.broadcast(votes.where(chosen)), "id").select("text", "votes")
+    sample = rows.where(chosen).join(F.broadcast(votes.where(chosen).dropDuplicates(["id"])), "id").select("text", "votes")
     soft = sample.mapInArrow(features, "x array<double>, bad double").select("x", F.explode(F.array(
         F.struct(F.lit(1.0).alias("label"), F.col("bad").alias("weight")),
         F.struct(F.lit(0.0).alias("label"), (1 - F.col("bad")).alias("weight")))).alias("y"))
