@@ -143,39 +143,45 @@ def embedding_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col:
     counts the other vectors linked directly; ``component_id`` is the smallest id reachable over
     links; ``kept`` marks the vector that stands for its component. Vectors that are null, empty,
     zero or hold null or non-finite numbers, and vectors without a label, link with nothing. Vectors
-    of different lengths never link. Ids are unique whole numbers; other columns are ignored.
+    of different lengths never link. Ids are whole numbers; other columns are ignored. Vectors with a
+    null id link like others but never name a component; one of such vectors alone has a null
+    ``component_id``, and all of them are kept.
     """
     spark = vectors.sparkSession
     size = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))
     rows = vectors.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"), F.col(vector_col).alias("vector"))
-    usable = (rows.where("label is not null and size(vector) > 0").withColumn("norm", size)
-              .where("norm > 0 and norm < double('infinity')").withColumn("label", F.xxhash64("label"))
+    fit = F.coalesce(F.expr("label is not null and size(vector) > 0") & (size > 0) & (size < float("inf")), F.lit(False))
+    usable = (rows.where(fit).withColumn("label", F.xxhash64("label"))
               .select("id", "label", "vector", F.xxhash64("label", "vector").alias("same")))
     equal = ["same", "label", "vector"]
-    different = materialize(usable.groupBy(*equal).agg(F.min("id").alias("first"), F.count("*").alias("copies")))
+    different = materialize(usable.groupBy(*equal).agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+                            .withColumn("node", F.monotonically_increasing_id()))
     most = different.groupBy("label").count().agg(F.max("count"), F.sum("count")).first()
     passes = passes_needed(most[0] or 0, threshold, window)
     tasks = max(1, math.ceil((most[1] or 0) * passes / (64 * window)))
     kind = different.schema["vector"].dataType.simpleString()
-    ordered = (different.select(F.col("first").alias("id"), "label", "vector")
+    ordered = (different.select(F.col("node").alias("id"), "label", "vector")
                .mapInArrow(_pass_keys(passes, seed), f"pass int, key long, id long, label long, vector {kind}")
                .repartitionByRange(tasks, "pass", "label", "key", "id").sortWithinPartitions("pass", "label", "key", "id"))
     links = ordered.select("pass", "label", "id", "vector").mapInArrow(_window_links(threshold, window), "u long, v long")
     components = materialize(connected_components(links))
 
-    members = different.join(components, different["first"] == components["node"])
+    members = different.join(components, "node")
     blocks = components.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-    placed = (members.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("first"), F.col("blocks")).cast("int"))
+    placed = (members.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
     pairs = placed.select(F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")).alias("key"),
-                          (F.col("block") > F.col("other")).cast("int").alias("side"), "first", "copies", "vector")
+                          (F.col("block") > F.col("other")).cast("int").alias("side"), "node", "copies", "vector")
     shuffles = int(spark.conf.get("spark.sql.shuffle.partitions"))
     counted = (pairs.repartition(shuffles, "key").sortWithinPartitions("key").mapInArrow(_count_links(threshold), "id long, found long")
                .groupBy(F.col("id").alias("node")).agg(F.sum("found").alias("found")))
-    classes = (different.join(components.join(counted, "node"), different["first"] == F.col("node"), "left")
-               .select(*equal, F.coalesce("component", "first").alias("component"), (F.coalesce("found", "copies") - 1).alias("n_links")))
-    linked = usable.join(classes, equal).select("id", "component", "n_links")
-    return (rows.select("id").join(linked, "id", "left")
-            .select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-                    F.coalesce("component", "id").alias("component_id"))
-            .withColumn("kept", F.col(id_col) == F.col("component_id")))
+    names = members.groupBy("component").agg(F.min("first").alias("name"))
+    named = components.join(names, "component").join(counted, "node").select("node", "name", "found", F.lit(True).alias("linked"))
+    classes = (different.join(named, "node", "left")
+               .select(*equal, F.when(F.col("linked"), F.col("name")).otherwise(F.col("first")).alias("component"),
+                       (F.coalesce("found", "copies") - 1).alias("n_links")))
+    found = usable.join(classes, equal).select("id", "n_links", "component")
+    alone = rows.where(~fit).select("id", F.lit(0).alias("n_links"), F.col("id").alias("component"))
+    return (found.unionByName(alone)
+            .select(F.col("id").alias(id_col), F.col("n_links").cast("long").alias("n_links"), F.col("component").alias("component_id"))
+            .withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id"))))

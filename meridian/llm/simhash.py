@@ -180,12 +180,14 @@ def _link_groups(max_bits: int, batch_rows: int = 1 << 18):
 def fingerprint_components(prints: DataFrame, max_bits: int = 2, crowded: int = CROWDED) -> DataFrame:
     """(fingerprint, component) for every different fingerprint of ``prints`` (id, fingerprint).
 
-    ``component`` is the smallest id reachable over links of at most ``max_bits`` bits (0 to 2).
+    ``component`` is the smallest id reachable over links of at most ``max_bits`` bits (0 to 2), or null if
+    no row of the group has an id.
     """
     if not 0 <= max_bits <= 2:
         raise ValueError("max_bits must be 0, 1 or 2")
     different = materialize(prints.groupBy("fingerprint").agg(F.min("id").alias("id")))
-    filed = (different.select("id", "fingerprint", F.explode(_part_pairs(F.col("fingerprint"), 16)).alias("p"))
+    # The fingerprint itself names a row of the search, as an id may be null.
+    filed = (different.select(F.col("fingerprint").alias("id"), "fingerprint", F.explode(_part_pairs(F.col("fingerprint"), 16)).alias("p"))
              .select("id", "fingerprint", F.xxhash64("p.way", "p.parts").alias("key"), "p.open"))
     sizes = filed.groupBy("key").count().where(F.col("count") > crowded).select("key", F.lit(True).alias("hot"))
     filed = filed.join(sizes, "key", "left")
@@ -195,8 +197,10 @@ def fingerprint_components(prints: DataFrame, max_bits: int = 2, crowded: int =
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     links = keyed.repartition(tasks, "key").sortWithinPartitions("key").mapInArrow(_link_groups(max_bits), "u long, v long")
     found = connected_components(links)
-    return (different.join(found, different["id"] == found["node"], "left")
-            .select("fingerprint", F.coalesce("component", "id").alias("component")))
+    grouped = materialize(different.join(found, different["fingerprint"] == found["node"], "left")
+                          .select("fingerprint", "id", F.coalesce("component", "fingerprint").alias("group")))
+    return (grouped.join(grouped.groupBy("group").agg(F.min("id").alias("component")), "group")
+            .select("fingerprint", "component"))
 
 
 def simhash_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3,
@@ -205,7 +209,8 @@ def simhash_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     ``component_id`` is the smallest id of the group of near duplicates, the document itself if it
     has none. Null and empty texts have fingerprint zero and link like any other; other columns of
-    ``docs`` are ignored; an empty table gives an empty result. Ids are whole numbers.
+    ``docs`` are ignored; an empty table gives an empty result. Ids are whole numbers. Rows with a null id
+    link like others but never name a group; a group of such rows alone has a null ``component_id``.
     """
     prints = materialize(simhash_fingerprints(docs, id_col, text_col, shingle_words))
     groups = fingerprint_components(prints, max_bits)

@@ -45,6 +45,13 @@ def test_simhash_groups(documents, prose):
     assert simhash_duplicates(documents(rows).limit(0)).count() == 0
 
 
+def test_simhash_groups_rows_without_id(documents, prose):
+    same, alone = prose(1, 60), prose(2, 60)
+    rows = [(None, same), (7, same), (5, same), (None, alone), (9, prose(3, 60))]
+    found = [(r.doc_id, r.component_id) for r in simhash_duplicates(documents(rows)).collect()]
+    assert sorted(found, key=str) == sorted([(None, 5), (7, 5), (5, 5), (None, None), (9, 9)], key=str)
+
+
 def test_crowded_fingerprints_lose_no_link(spark):
     chance = np.random.default_rng(2)
     prints = {i: int(sum(1 << int(b) for b in chance.integers(0, 63, 3))) for i in range(150)}
@@ -77,6 +84,14 @@ def test_vector_links(spark):
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i, *_ in odd)
 
 
+def test_vector_links_of_rows_without_id(spark):
+    near, far = [1.0, 0.0, 0.1], [0.0, 1.0, 0.0]
+    rows = [(None, [1.0, 0.0, 0.0], 1), (4, near, 1), (3, near, 1), (None, far, 1), (8, far, 2), (None, None, 1)]
+    found = embedding_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    expected = [(None, 2, 3, False), (4, 2, 3, False), (3, 2, 3, True), (None, 0, None, True), (8, 0, 8, True), (None, 0, None, True)]
+    assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
+
+
 def without_repeats(texts, size):
     places = defaultdict(list)
     for i, text in texts.items():
