@@ -3,7 +3,7 @@
 A noisy channel stands between the word that was meant and the one that was written: letters are
 replaced by look-alike digits and signs, spread out with blanks, or repeated. A token that may have
 come through it becomes a lattice of possible letters, and Viterbi decoding under a character language
-model of the corpus picks the likeliest word. The restored words join the text, which is then scored.
+model of the corpus picks the likeliest word, or several where signs or blanks part the letters. The restored words join the text, which is then scored.
 
 The score adds up the weights of word beginnings (4 to 6 bytes) that mark toxic documents. A beginning
 only counts if it follows many different words there, so a much copied document proves nothing.
@@ -12,6 +12,7 @@ only counts if it follows many different words there, so a much copied document
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,10 +28,13 @@ LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
 SEPARATORS = " .-_*"
 SWAP_COST, DROP_COST, REPEAT_COST = 1.5, 0.3, 0.7
+#: Below zero, as a border too many does less harm than one too few: parts of a word are also joined again.
+BORDER_COST = -1.0
 #: Language model symbols: a to z, any other letter, and the border of a word.
 OTHER, BORDER, SYMBOLS = 26, 27, 28
 PREFIX_BYTES = (4, 5, 6)
-LONGEST_TOKEN = 40
+#: Longer tokens hardly ever occur twice, so their decoding is not remembered.
+LONGEST_REMEMBERED = 40
 MIN_DOCS = 3
 #: Labelled documents that teach the weights, about: few enough to send their ids to every task.
 TRAINING_ROWS = 50_000
@@ -39,6 +43,9 @@ THRESHOLD = 0.7
 _LETTER = byte_table((0x61, 0x7A), (0x80, 0xFF))
 _SIGN = np.zeros(256, dtype=bool)
 _SIGN[[ord(c) for c in LOOKALIKES]] = True
+#: What a single letter of a spread-out word may be written as; all else only parts the letters.
+_UNIT = _SIGN | ALNUM
+_LONG_REPEAT = re.compile(r"(.)\1{3,}", re.DOTALL)
 _SYMBOL = np.full(256, BORDER, dtype=np.int64)
 _SYMBOL[0x61:0x7B] = np.arange(26)
 _SYMBOL[0x80:0x100] = OTHER
@@ -76,6 +83,10 @@ class Restorer:
         self.remembered = remembered
 
     def word(self, token: str) -> str:
+        """The likeliest word, or words with a blank between them, behind ``token``."""
+        token = _LONG_REPEAT.sub(r"\1\1\1", token)
+        if len(token) > LONGEST_REMEMBERED:
+            return self._decode(token)
         if token not in self.known:
             if len(self.known) >= self.remembered:
                 self.known.clear()
@@ -83,34 +94,42 @@ class Restorer:
         return self.known[token]
 
     def _decode(self, token: str) -> str:
-        paths = {(BORDER, BORDER): (0.0, "")}
+        # Each path ends in its last letter and a link to the path before it, so long tokens take linear time.
+        paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(BORDER, BORDER): (0.0, None)}
         before = ""
         for written in token:
             choices = [(letter, SWAP_COST) for letter in LOOKALIKES.get(written, "")]
             if written.isalpha():
                 choices.append((written, 0.0))
             if written in SEPARATORS or not choices:
-                choices.append(("", DROP_COST))
+                choices += [("", DROP_COST), (" ", BORDER_COST)]
             elif written == before:
                 choices.append(("", REPEAT_COST))
-            following: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (cost, word) in paths.items():
+            following: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+            for (a, b), (cost, path) in paths.items():
                 for letter, price in choices:
+                    if letter == " " and b == BORDER:
+                        continue
                     state, total = (a, b), cost + price
                     if letter:
-                        c = ord(letter) - 97 if "a" <= letter <= "z" else OTHER
+                        c = BORDER if letter == " " else ord(letter) - 97 if "a" <= letter <= "z" else OTHER
                         state, total = (b, c), total + self.costs[a][b][c]
                     if state not in following or total < following[state][0]:
-                        following[state] = (total, word + letter)
+                        following[state] = (total, (path, letter) if letter else path)
             paths, before = following, written
-        return min((cost + self.costs[a][b][BORDER], word) for (a, b), (cost, word) in paths.items())[1]
+        ends = [(cost + (self.costs[a][b][BORDER] if b != BORDER else 0.0), state) for state, (cost, _) in paths.items() for a, b in [state]]
+        path, letters = paths[min(ends)[1]][1], []
+        while path:
+            path, letter = path
+            letters.append(letter)
+        return "".join(reversed(letters)).strip()
 
 
 def disguised_tokens(data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int]]:
     """(row, start, end) of stretches of lower-cased text that may hide a word.
 
     These are tokens with a sign or digit before a letter or a letter three times over, and runs of
-    four or more single letters.
+    four or more single letters with white space or punctuation between them.
     """
     starts, ends, first = word_spans(data, offsets, NON_SPACE)
     if not len(starts):
@@ -120,16 +139,18 @@ def disguised_tokens(data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, i
     odd[1:-1] = _SIGN[data[:-1]] & letter[1:]
     odd[3:] += letter[2:] & (data[2:] == data[1:-1]) & (data[2:] == data[:-2]) & (data[2:] < 0x80)
     odd, letters = np.cumsum(odd), np.concatenate([[0], np.cumsum(letter)])
-    size = ends - starts
-    hidden = np.flatnonzero((odd[ends] > odd[starts]) & (letters[ends] > letters[starts]) & (size <= LONGEST_TOKEN))
+    hidden = np.flatnonzero((odd[ends] > odd[starts]) & (letters[ends] > letters[starts]))
     rows = np.searchsorted(first, np.arange(len(starts)), side="right") - 1
     found = list(zip(rows[hidden].tolist(), starts[hidden].tolist(), ends[hidden].tolist()))
-    single = (size == 1) & (letter | _SIGN[data])[starts]
+    # An exclamation mark may stand for a letter, but not right after one at the end of a word.
+    closing = np.zeros(len(data), dtype=bool)
+    closing[1:] = (data[1:] == ord("!")) & _UNIT[data[:-1]] & ~np.append(letter[2:], False)
+    starts, ends, first = word_spans(np.where(closing, np.uint8(0x20), data), offsets, _UNIT)
+    rows = np.searchsorted(first, np.arange(len(starts)), side="right") - 1
+    single = (ends - starts == 1) & (letter | _SIGN[data])[starts]
     change = np.flatnonzero(np.concatenate([[True], (single[1:] != single[:-1]) | (rows[1:] != rows[:-1]), [True]]))
-    long = (np.diff(change) >= 4) & single[change[:-1]]
-    for i, j in zip(change[:-1][long].tolist(), change[1:][long].tolist()):
-        found += [(int(rows[i]), int(starts[k]), int(ends[min(k + LONGEST_TOKEN // 2, j) - 1])) for k in range(i, j, LONGEST_TOKEN // 2)]
-    return found
+    long = np.flatnonzero((np.diff(change) >= 4) & np.append(single, False)[change[:-1]])
+    return found + [(int(rows[i]), int(starts[i]), int(ends[j - 1])) for i, j in zip(change[long].tolist(), change[long + 1].tolist())]
 
 
 def word_beginnings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -152,10 +173,14 @@ def _restored_blocks(texts: pa.Array, costs: np.ndarray, restorer: Restorer):
         rows = np.repeat(np.arange(len(first) - 1), np.diff(first))
         extra, extra_rows = [], []
         for row, i, j in disguised_tokens(data, block.offsets):
-            word = restorer.word(data[i:j].tobytes().decode("utf-8", "ignore"))
-            if word:
-                extra.append(word.encode())
-                extra_rows.append(row)
+            words = restorer.word(data[i:j].tobytes().decode("utf-8", "ignore")).encode().split()
+            # A rare word may come back in parts, so what follows each border counts as one word as well.
+            joined, at = b"".join(words), 0
+            for word in words:
+                tail = joined[at:at + max(PREFIX_BYTES)] if len(words) > 1 else word
+                extra += [word, tail] if tail != word else [word]
+                extra_rows += [row] * (1 + (tail != word))
+                at += len(word)
         if extra:
             stops = len(data) + np.cumsum([len(w) for w in extra])
             starts = np.concatenate([starts, np.concatenate([[len(data)], stops[:-1]])])

@@ -80,9 +80,13 @@ def test_toxicity_on_held_out_and_disguised_words(spark, documents, prose):
         rows.append((i, " ".join(words)))
         labels.append((i, int(i % 5 == 0)))
     rows += [(900, None), (901, ""), (902, "the river bl0rgh garden")]
+    hidden = ["river a b l o r g h garden", "river b.l.o.r.g.h, garden", "river s-n-a-r-f-e-l! garden", "river s_n_a_r_f_e_l garden",
+              "river b*l*o*r*g*h garden", "river snarf" + "e" * 60 + "l garden", "a " * 19 + "s n a r f e l"]
+    rows += list(enumerate(hidden, 910))
     found = {r.doc_id: r for r in toxicity_scores(documents(rows), spark.createDataFrame(labels, "doc_id long, toxic int")).collect()}
     assert all(found[i].predicted == toxic for i, toxic in labels)
     assert 0 < sum(r.held_out for r in found.values()) < 250
     assert (found[900].predicted, found[901].predicted, found[902].predicted) == (0, 0, 1)
+    assert [found[i].predicted for i, _ in enumerate(hidden, 910)] == [1] * len(hidden)
     restorer = Restorer(trigram_costs(trigram_counts(documents(rows))))
     assert [restorer.word(w) for w in ("bl0rgh", "s n a r f e l", "snaaaarf3l", "r.i.v.e.r")] == ["blorgh", "snarfel", "snarfel", "river"]
