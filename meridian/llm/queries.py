@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.llm.decontaminate import contamination
+from meridian.llm.divergence import source_divergence
 from meridian.llm.embeddings import embedding_duplicates
 from meridian.llm.licenses import license_labels, license_spans
+from meridian.llm.merkle import fold, merkle_manifest, proof_digest, record_digest
 from meridian.llm.packing import retrieval_packing
 from meridian.llm.quality import quality_scores
 from meridian.llm.shards import extendible_shards
@@ -71,3 +73,24 @@ def related_document_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document stands when related documents share sequences of 2048 tokens."""
     found = retrieval_packing(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def source_term_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each source's word use lies from the other sources of its language, and its most telling terms."""
+    return source_divergence(read_table(spark, tables_dir, "documents"))
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hash proofs of all documents, tried on copies of which half have lost their line breaks."""
+    docs = read_table(spark, tables_dir, "documents")
+
+    def digest(text):
+        return record_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    altered = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0, digest(F.replace("text", F.lit("\n"), F.lit(""))))
+    leaf = digest(F.col("text"))
+    found = merkle_manifest(docs, leaf, F.col("source"), F.col("doc_id"),
+                            {"doc_id": F.col("doc_id"), "copy": F.coalesce(altered, leaf)})
+    folded = found.withColumn("folded_root", fold(F.col("copy"), F.col("path")))
+    return folded.select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("path")).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
