@@ -11,6 +11,7 @@ from meridian.llm.embeddings import embedding_duplicates
 from meridian.llm.licenses import license_labels, license_spans
 from meridian.llm.merkle import fold, merkle_manifest, proof_digest, record_digest
 from meridian.llm.packing import retrieval_packing
+from meridian.llm.pages import main_text
 from meridian.llm.quality import quality_scores
 from meridian.llm.shards import extendible_shards
 from meridian.llm.simhash import simhash_duplicates
@@ -75,6 +76,11 @@ def related_document_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every web page, without what surrounds it."""
+    return main_text(read_table(spark, tables_dir, "pages"))
+
+
 def source_term_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each source's word use lies from the other sources of its language, and its most telling terms."""
     return source_divergence(read_table(spark, tables_dir, "documents"))
