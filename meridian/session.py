@@ -69,7 +69,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     """DataFrames made in this block delete their shuffle files as soon as they have run.
@@ -97,3 +96,15 @@ def materialize(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
     with short_lived_shuffles(df.sparkSession):
         return df.select("*").checkpoint(eager=True)
+
+
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a new Parquet table in the shared checkpoint folder and read it back.
+
+    Unlike ``materialize`` it compresses the rows and forgets how they were made: Spark plans with the table's true
+    size, so it broadcasts small ones by itself, and does not carry constraints from one step of a loop to the next.
+    """
+    path = scratch_path(df.sparkSession, name)
+    with short_lived_shuffles(df.sparkSession):
+        df.select("*").write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
