@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meridian.session import materialize
+from meridian.session import store
 
 ARITY = 3
 _POSITION_BITS = 33  # monotonically_increasing_id holds the partition above and the row's position below this bit.
@@ -29,15 +29,15 @@ def _placed(rows: DataFrame, order: list[str]) -> DataFrame:
 
     Places come from a global sort and small counts per (partition, tree), so a tree may span many tasks.
     """
-    rows = materialize(rows.withColumn("tie", F.monotonically_increasing_id()).orderBy("tree", *order, "tie").drop("tie")
-                       .withColumn("at", F.monotonically_increasing_id()))
+    rows = store(rows.withColumn("tie", F.monotonically_increasing_id()).orderBy("tree", *order, "tie").drop("tie")
+                 .withColumn("at", F.monotonically_increasing_id()), "merkle-order")
     rows = rows.withColumn("part", F.shiftright("at", _POSITION_BITS))
     counts = rows.groupBy("tree", "part").agg(F.min("at").alias("first"), F.count("*").alias("n"))
     whole = Window.partitionBy("tree")
     before = F.sum("n").over(whole.orderBy("part").rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("n")
     starts = counts.select("tree", "part", "first", before.alias("before"), F.sum("n").over(whole).alias("size"))
-    return materialize(rows.join(starts, ["tree", "part"]).withColumn("at", F.col("at") - F.col("first") + F.col("before"))
-                       .select("tree", "at", "size", "digest", "row"))
+    return store(rows.join(starts, ["tree", "part"]).withColumn("at", F.col("at") - F.col("first") + F.col("before"))
+                 .select("tree", "at", "size", "digest", "row"), "merkle-leaves")
 
 
 def _runs(nodes: DataFrame, arity: int) -> DataFrame:
@@ -61,7 +61,7 @@ def _grow(leaves: DataFrame, arity: int) -> tuple[list[DataFrame], DataFrame]:
     roots = nodes.where("size = 1").select("tree", F.lit(0).alias("height"), "digest")
     levels = []
     while largest > 1:
-        levels.append(materialize(_runs(nodes.where("size > 1"), arity)))
+        levels.append(store(_runs(nodes.where("size > 1"), arity), "merkle-level"))
         nodes = levels[-1].select("tree", "at", "size", "digest", F.lit(None).cast("int").alias("row"))
         roots = roots.unionByName(nodes.where("size = 1").select("tree", F.lit(len(levels)).alias("height"), "digest"))
         largest = -(-largest // arity)
@@ -86,7 +86,8 @@ def _descend(leaves: DataFrame, levels: list[DataFrame], tops: DataFrame, arity:
         nodes = (levels[height].select("tree", "at", "members", F.posexplode("members").alias("slot", "member"))
                  .withColumn("step", step).drop("members").join(above, ["tree", "at"])
                  .withColumn("at", F.col("at") * arity + slot).withColumn("path", F.concat(F.array("step"), "path")))
-        above = nodes.select("tree", "at", *shared)
+        if height:
+            above = store(nodes.select("tree", "at", *shared), "merkle-paths")
     return found.unionByName(nodes.select("member.*", *shared)) if levels else found
 
 
@@ -110,7 +111,8 @@ def merkle_manifest(rows: DataFrame, leaf: Column, group: Column, order: Column,
     top_levels, root = _grow(tops, arity)
     end = root.select("tree", "height", F.col("digest").alias("root"),
                       F.expr("cast(array() as array<struct<left: string, right: string>>)").alias("path"))
-    above = _descend(tops, top_levels, end, arity).select("row.*", F.col("digest").alias("subroot"), "root", "path")
+    above = store(_descend(tops, top_levels, end, arity)
+                  .select("row.*", F.col("digest").alias("subroot"), "root", "path"), "merkle-tops")
     return _descend(leaves, levels, above, arity).select("row.*", F.col("digest").alias("leaf"), "subroot", "root", "path")
 
 

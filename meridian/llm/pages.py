@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meridian.llm.markup import PageReader, article_pieces, stable_hash
-from meridian.session import materialize
+from meridian.session import materialize, store
 
 #: Branches below this importance, from 0 (equal on all pages) to 1 (different on all), are part of the template.
 MIN_IMPORTANCE = 0.15
@@ -88,15 +88,15 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     site = F.nullif(F.lower(F.regexp_extract(F.col(url_col), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1)), F.lit(""))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), site.alias("site"), F.col(html_col).alias("page"))
     fields = {f.name: f.dataType.simpleString() for f in rows.schema.fields}
-    read = materialize(rows.mapInArrow(
+    read = store(rows.mapInArrow(
         _read_pages, f"id {fields['id']}, url {fields['url']}, site string, key long, blocks array<struct<node: long, text: string>>, "
                      "nodes array<struct<node: long, chain: array<long>, style: long, text: long>>")
-        .withColumn("row", F.monotonically_increasing_id()))
+        .withColumn("row", F.monotonically_increasing_id()), "page-blocks")
     tree = materialize(site_style_tree(read.where("site is not null")))
     low = tree.where((F.col("importance") < min_importance) & (F.col("pages") >= min_pages)).select(F.col("node").alias("branch"))
     template = (tree.select("node", F.explode("chain").alias("branch")).join(low, "branch").select("node").distinct())
-    cut = (read.select("row", F.explode("nodes.node").alias("node")).join(template, "node")
-           .groupBy("row").agg(F.collect_set("node").alias("cut")))
+    cut = store(read.select("row", F.explode("nodes.node").alias("node")).join(template, "node")
+                .groupBy("row").agg(F.collect_set("node").alias("cut")), "page-templates")
     kept = F.filter("blocks", lambda b: F.isnull("cut") | ~F.array_contains(F.col("cut"), b["node"]))
     return (read.join(cut, "row", "left").select("id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), "\n").alias("text"))
             .select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text", F.length("text").cast("long").alias("n_chars")))
