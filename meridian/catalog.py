@@ -10,12 +10,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meridian.plans import eateries, movies, products, recommend, trips, zones
+from meridian.plans import eateries, fleet, movies, products, recommend, trips, zones
 from meridian.streaming import queries as streams
 
 _MODULES = {
     eateries: ["nearest_eateries", "eatery_pair_distances", "closest_eatery_pairs", "farthest_eatery_pairs",
-               "eatery_proximity_report", "eatery_chain_counts"],
+               "eatery_proximity_report", "eatery_chain_counts", "eatery_clusters"],
     products: ["product_mean_rating", "product_mean_ratings", "similar_products", "fashion_lowest_rated_export",
                "lowest_rated_products_by_mean", "better_rated_alternatives"],
     movies: ["movie_mean_ratings", "similar_movies", "movie_genre_tags", "genre_movie_counts",
@@ -24,10 +24,11 @@ _MODULES = {
              "genre_leaderboard_report", "movie_mean_similarity_report", "movie_year_stats"],
     recommend: ["rating_split", "user_movie_matrix", "user_mean_ratings", "mean_baseline_predictions",
                 "user_cosine_similarity", "user_neighbours", "user_cf_predictions", "baseline_cf_evaluation", "als_predictions",
-                "als_grid_scores", "als_tuning_evaluation", "recommender_comparison"],
+                "als_grid_scores", "als_tuning_evaluation", "recommender_comparison", "top_movie_recommendations"],
     trips: ["station_trip_counts", "station_positions", "trip_distances", "trip_time_parts",
             "station_daily_means", "station_daypart_means", "station_weekday_profile", "heatmap_frames",
             "trip_distance_report", "trip_duration_by_user_type"],
+    fleet: ["bike_relocation_flows", "station_rebalancing_report", "station_demand_forecast"],
     zones: ["zone_features", "station_zone_assignment", "zone_side_counts", "zone_traffic_report",
             "zone_choropleth_data", "zone_pair_flows", "zone_hourly_flows", "zone_daypart_means", "zone_distance_stats"],
     streams: ["station_daily_counts_stream", "zone_traffic_stream", "movie_rating_stats_stream"],

@@ -1,7 +1,8 @@
 """CSV and JSON Lines readers and the CSV writer.
 
 CSV uses the RFC 4180 convention of doubling quotes inside quoted fields (``escape='"'``), so text
-with commas, quotes or Cyrillic letters survives a write and read unchanged.
+with commas, quotes or Cyrillic letters survives a write and read unchanged. Files are split between tasks;
+``multi_line`` reads fields that hold line breaks, at the price of one task per file.
 """
 
 from __future__ import annotations
@@ -13,26 +14,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_CSV_OPTIONS = {"escape": '"', "quote": '"', "encoding": "UTF-8", "multiLine": "true"}
+_CSV_OPTIONS = {"escape": '"', "quote": '"', "encoding": "UTF-8"}
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str, header: bool = False) -> DataFrame:
+def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str, header: bool = False,
+                   multi_line: bool = False) -> DataFrame:
     """Read CSV by position against a schema; fields that do not parse become null."""
-    return (spark.read.options(**_CSV_OPTIONS).option("header", str(header).lower())
+    return (spark.read.options(**_CSV_OPTIONS).option("header", header).option("multiLine", multi_line)
             .option("mode", "PERMISSIVE").schema(schema).csv(path))
 
 
-def read_csv_strings(spark: SparkSession, path: str, casts: dict[str, str] | None = None) -> DataFrame:
+def read_csv_strings(spark: SparkSession, path: str, casts: dict[str, str] | None = None,
+                     multi_line: bool = False) -> DataFrame:
     """Take names from the header with every column a string, then apply explicit ``try_cast``s."""
-    df = spark.read.options(**_CSV_OPTIONS).option("header", "true").csv(path)
+    df = spark.read.options(**_CSV_OPTIONS).option("header", "true").option("multiLine", multi_line).csv(path)
     for name, type_name in (casts or {}).items():
         df = df.withColumn(name, F.col(name).try_cast(type_name))
     return df
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Take names from the header and infer types (one extra pass over the file)."""
-    return spark.read.options(**_CSV_OPTIONS).option("header", "true").option("inferSchema", "true").csv(path)
+    return (spark.read.options(**_CSV_OPTIONS).option("header", "true").option("multiLine", multi_line)
+            .option("inferSchema", "true").csv(path))
 
 
 def read_json_typed(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -52,7 +56,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True) -> str:
     target = f"{path.rstrip('/')}/version={stamp}-{uuid.uuid4().hex[:8]}"
     out = df.coalesce(1) if single_file else df
     # Spark trims blanks around values on write by default; keep text exactly as stored.
-    (out.write.mode("errorifexists").options(**{k: v for k, v in _CSV_OPTIONS.items() if k != "multiLine"})
+    (out.write.mode("errorifexists").options(**_CSV_OPTIONS)
      .option("header", "true").option("nullValue", "")
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(target))
     return target
