@@ -1,12 +1,12 @@
-"""Connected components over an edge table, kept distributed from start to end."""
+"""Classes of linked rows: within one task, and over an edge table of any size."""
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from meridian.session import materialize
+from meridian.operators.components import connected_components
+
+__all__ = ["connected_components", "merge_labels"]
 
 
 def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -24,32 +24,3 @@ def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.
                 break
             labels[:] = jumped
     return labels
-
-
-def _minimum(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """(node, component) for every node of ``edges`` (columns u, v); component is the smallest node reachable.
-
-    Alternates large-star and small-star steps. A node with very many edges is reduced by a partial
-    minimum before its join, and the join itself can be split, so no task holds a whole component.
-    Each step is checkpointed, which keeps plans short and survives the loss of an executor.
-    """
-    edges = materialize(edges.where("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
-    before = None
-    while True:
-        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = (both.join(_minimum(both), "u").where("v > u")
-                 .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
-        small = (large.join(_minimum(large), "u").select(F.explode(F.array(
-            F.struct(F.col("v").alias("u"), F.col("m").alias("v")),
-            F.struct(F.col("u").alias("u"), F.col("m").alias("v")))).alias("e")).select("e.*").where("u != v").distinct())
-        edges = materialize(small)
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
-    stars = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
-    return stars.unionByName(edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
