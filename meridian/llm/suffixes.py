@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meridian.llm.text import concat_ranges, hash_spans, text_blocks
-from meridian.session import materialize
+from meridian.session import materialize, store
 
 MIN_BYTES = 400
 ANCHOR_BYTES = 32
@@ -194,7 +194,8 @@ def _search_shards(min_bytes: int):
             pa.array([None] * len(run) + lists, type=pa.binary())], ["anchor", "content", "first", "last", "kinds"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        # Small shards are searched together. The last one may go on in the next batch, so it waits apart.
+        whole, size, last, more = [], 0, [], 0
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -202,14 +203,19 @@ def _search_shards(min_bytes: int):
             lengths = np.diff(np.frombuffer(batch.column(7).buffers()[1], np.int32)[batch.column(7).offset:][:batch.num_rows + 1])
             borders = np.flatnonzero(np.concatenate([[True], shard[1:] != shard[:-1]]))
             for i, j in zip(borders, np.append(borders[1:], batch.num_rows)):
-                more = int(lengths[i:j].sum())
-                if held and size + more > SHARD_BYTES and held[-1].column(0)[-1].as_py() != shard[i]:
-                    yield search(pa.concat_batches(held))
-                    held, size = [], 0
-                held.append(batch.slice(i, j - i))
-                size += more
-        if held:
-            yield search(pa.concat_batches(held))
+                if last and last[-1].column(0)[0].as_py() != shard[i]:
+                    if whole and size + more > SHARD_BYTES:
+                        yield search(pa.concat_batches(whole))
+                        whole, size = [], 0
+                    whole += last
+                    size, last, more = size + more, [], 0
+                last.append(batch.slice(i, j - i))
+                more += int(lengths[i:j].sum()) + 4 * int(j - i)
+        if whole and size + more > SHARD_BYTES:
+            yield search(pa.concat_batches(whole))
+            whole = []
+        if whole or last:
+            yield search(pa.concat_batches(whole + last))
 
     return run
 
@@ -252,8 +258,8 @@ def repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
                     pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)), pa.array(reach)],
                     ["row", "at", "starts", "anchor", "content", "reach"])
 
-    places = materialize(docs.where(F.octet_length("text") >= min_bytes).select("row", "text")
-                         .mapInArrow(find, "row long, at long, starts long, anchor long, content long, reach long"))
+    places = store(docs.where(F.octet_length("text") >= min_bytes).select("row", "text")
+                         .mapInArrow(find, "row long, at long, starts long, anchor long, content long, reach long"), "passage-places")
     pieces = places.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(F.struct("row", "at", "starts", "reach")).alias("p"))
     anchors = (pieces.groupBy("anchor").agg(F.sum("copies").alias("n"), F.sum(F.col("p.starts") + min_bytes + 3).alias("b"))
                .where("n > 1").select("anchor", F.ceil(F.col("b") / SHARD_BYTES).cast("int").alias("shards")))
@@ -275,11 +281,12 @@ def repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
         "row", (F.col("at") + F.col("first")).alias("start"), (F.col("at") + F.col("last") + min_bytes).alias("stop"))
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_bytes: int = MIN_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_bytes: int = MIN_BYTES,
+                   min_words: int = 0) -> DataFrame:
     """One row per document: its id, n_bytes, ``removed`` (start and stop of each cut, in bytes) and ``kept``.
 
     Every byte goes that lies in a stretch of ``min_bytes`` which also starts anywhere else, in the same
-    document or another; all copies lose it. ``kept`` joins the remaining bytes, as binary, since a cut
+    document or another; all copies lose it. Runs of such bytes with fewer than ``min_words`` words stay. ``kept`` joins the remaining bytes, as binary, since a cut
     may part a character. Null and empty texts keep nothing and lose nothing; an empty table gives an
     empty result; other columns are ignored. Ids may be null or occur more than once.
     """
@@ -300,6 +307,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     else:
                         merged.append(x)
                 text, at, parts = texts[row].as_py(), 0, []
+                if min_words:
+                    merged = [x for x in merged if len(text[x["start"]:x["stop"]].split()) >= min_words]
                 for x in merged:
                     parts.append(text[at:x["start"]])
                     at = x["stop"]

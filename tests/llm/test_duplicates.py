@@ -5,6 +5,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import functions as F
 
@@ -125,3 +126,28 @@ def test_repeated_passages_with_null_and_repeated_ids(documents, prose):
     expected = without_repeats({n: t.encode() for n, (_, t) in enumerate(rows)}, 400)
     found = [(r.doc_id, bytes(r.kept)) for r in suffixes.remove_repeats(documents(rows)).collect()]
     assert sorted(found, key=str) == sorted(((i, expected[n]) for n, (i, _) in enumerate(rows)), key=str)
+
+
+def test_a_shard_that_crosses_a_batch_border():
+    chance, size = np.random.default_rng(1), suffixes.SHARD_BYTES
+    pieces = [(shard, chance.integers(97, 123, 5000, dtype=np.uint8).tobytes()) for shard, n in ((1, size // 2), (2, size // 2 - 9000), (3, size))
+              for _ in range(n // 5000)]
+    pieces.append((3, pieces[-1][1][:4000]))
+
+    def batch(rows):
+        one = pa.array([1] * len(rows), pa.int64())
+        return pa.RecordBatch.from_arrays(
+            [pa.array([s for s, _ in rows], pa.int64()), one, pa.array([i for i, (s, _) in enumerate(rows)], pa.int64()),
+             pa.array([len(t) - 399 for _, t in rows], pa.int64()), one, one, one, pa.array([t for _, t in rows], pa.binary())],
+            names=list("abcdefgh"))
+
+    for border in (250, len(pieces) - 1):
+        found = pa.Table.from_batches(suffixes._search_shards(400)(iter([batch(pieces[:border]), batch(pieces[border:])]))).to_pylist()
+        assert [(r["first"], r["last"]) for r in found] == [(0, 3600)] * 2
+
+
+def test_short_repeats_may_stay(documents, prose):
+    long, short = prose(1, 51), prose(2, 40)
+    rows = [(i, f"{prose(10 + i, 60)}\n{long} {prose(20 + i, 5)} {short}") for i in range(3)]
+    kept = {r.doc_id: bytes(r.kept).decode() for r in suffixes.remove_repeats(documents(rows), min_bytes=204, min_words=51).collect()}
+    assert all(long not in kept[i] and kept[i].endswith(short) and kept[i].startswith(prose(10 + i, 60)) for i in kept)
