@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meridian.operators.sequence import running_totals
+
 
 def _order(metric: str, descending: bool, tie_break: Sequence[str]) -> list[Column]:
     m = F.col(metric)
@@ -39,7 +41,13 @@ def top_n_per_group(df: DataFrame, keys: Sequence[str], metric: str, n: int = 10
 
 def rank_in_group(df: DataFrame, keys: Sequence[str], metric: str, descending: bool = True,
                   rank_col: str = "rank") -> DataFrame:
-    """Rank with gaps within each group: 1 + the number of rows with a strictly better metric."""
-    m = F.col(metric)
-    w = Window.partitionBy(*keys).orderBy(m.desc() if descending else m.asc())
-    return df.withColumn(rank_col, F.rank().over(w).cast("int"))
+    """Rank with gaps within each group: 1 + the number of rows with a strictly better metric; nulls rank last.
+
+    Only the counts of equal values are put in order, in a global sort that deals a large group over many tasks.
+    ``df`` is read twice, so a metric that may differ between two runs must be stored first.
+    """
+    counts = df.groupBy(*keys, metric).agg(F.count("*").alias("_n"))
+    better = running_totals(counts, keys, _order(metric, descending, ()), "_n")
+    ranks = better.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate([*keys, metric])], (F.col("before") + 1).cast("int").alias(rank_col))
+    same = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate([*keys, metric])]
+    return df.join(ranks, same).select(*df.columns, rank_col)

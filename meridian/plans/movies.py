@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from meridian.functions.tags import split_tokens
 from meridian.operators.ranking import rank_in_group, top_k, top_n_per_group
 from meridian.operators.similarity import interaction_matrix, similar_to_target
+from meridian.session import materialize
 from meridian.sources.tables import read_table
 
 CHOSEN_GENRES = ("Animation", "Romance", "Documentary")
@@ -103,7 +104,7 @@ def worst_rated_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def genre_rating_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank with gaps of every eligible film in its genre, by rating count and by mean rating."""
-    stats = genre_movie_stats_of(*_inputs(spark, tables_dir))
+    stats = materialize(genre_movie_stats_of(*_inputs(spark, tables_dir)))
     ranked = rank_in_group(stats, ["genre"], "num_ratings", True, "rank_most")
     ranked = rank_in_group(ranked, ["genre"], "average_rating", True, "rank_best")
     return ranked.select("genre", "movie_id", "num_ratings", "average_rating", "rank_most", "rank_best")
