@@ -25,6 +25,9 @@ from meridian.session import materialize
 WINDOW_ROWS = 1024
 BLOCK_ROWS = 4096
 KEY_BITS = 32
+#: Passes, and bits beyond those of evenly spread vectors, in which bucket sizes are measured.
+MEASURED_PASSES = 3
+MEASURED_BITS = 10
 #: Share of pairs just above the threshold that all passes together may leave apart.
 MISSED = 0.005
 
@@ -40,7 +43,7 @@ def _unit_rows(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True), sizes
 
 
-def _pass_keys(passes: int, seed: int):
+def _pass_keys(passes: int, seed: int, with_vectors: bool = True):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
@@ -49,9 +52,10 @@ def _pass_keys(passes: int, seed: int):
             for number in range(passes):
                 planes = np.random.default_rng([seed, number]).standard_normal((rows.shape[1], KEY_BITS))
                 bits = np.packbits(rows @ planes > 0, axis=1).view(">u4").astype(np.int64).ravel()
+                kept = ["id", "label", "vector"] if with_vectors else ["label"]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(bits), number, dtype=np.int32)), pa.array(bits), *batch.columns],
-                    ["pass", "key", "id", "label", "vector"])
+                    [pa.array(np.full(len(bits), number, dtype=np.int32)), pa.array(bits),
+                     *(column for name, column in zip(("id", "label", "vector"), batch.columns) if name in kept)], ["pass", "key", *kept])
 
     return run
 
@@ -124,13 +128,33 @@ def _count_links(threshold: float):
     return run
 
 
-def passes_needed(rows_per_label: float, threshold: float, window: int = WINDOW_ROWS, missed: float = MISSED) -> int:
-    """Passes after which a pair at ``threshold`` has stood within one window with probability 1 - ``missed``.
+def window_bits(different: DataFrame, rows_per_label: int, window: int, seed: int) -> float:
+    """How many hash bits two vectors must agree on to stand within one window of their label's order.
 
-    Two vectors agree on a hash bit with probability 1 - angle / pi, and must agree on about as many
-    bits as it takes to cut a label's rows down to one window.
+    Evenly spread vectors halve with every bit. Where they share a direction, bits part them less, so the size of the
+    bucket that a row shares with others is measured for longer and longer prefixes of a few passes' keys.
+    """
+    even = max(0, math.ceil(math.log2(max(rows_per_label, 1) / window)) + 1)
+    if not even:
+        return 0
+    longest = min(KEY_BITS, even + MEASURED_BITS)
+    keys = different.select("node", "label", "vector").mapInArrow(_pass_keys(MEASURED_PASSES, seed, with_vectors=False), "pass int, key long, label long")
+    cells = keys.groupBy("pass", "label", F.shiftright("key", KEY_BITS - longest).alias("prefix")).agg(F.count("*").alias("n"))
+    prefixes = cells.select("pass", "label", "n", "prefix", F.explode(F.sequence(F.lit(even), F.lit(longest))).alias("bits"))
+    buckets = prefixes.groupBy("pass", "label", "bits", F.expr(f"shiftright(prefix, {longest} - bits)").alias("prefix")).agg(F.sum("n").alias("n"))
+    sizes = dict(buckets.groupBy("bits").agg(F.sum(F.col("n").cast("double") * F.col("n")) / F.sum("n")).collect())
+    for bits in range(even, longest + 1):
+        if sizes[bits] <= window / 2:
+            return bits
+    step = max(0.1, math.log2(sizes[even] / sizes[longest]) / max(1, longest - even))
+    return longest + math.log2(2 * sizes[longest] / window) / step
+
+
+def passes_needed(bits: float, threshold: float, missed: float = MISSED) -> int:
+    """Passes after which a pair at ``threshold`` has agreed on ``bits`` hash bits with probability 1 - ``missed``.
+
+    Two vectors agree on one bit with probability 1 - angle / pi.
     """
-    bits = max(0.0, math.log2(max(rows_per_label, 1) / window)) + 1
     together = (1 - math.acos(threshold) / math.pi) ** bits
     return max(2, math.ceil(math.log(missed) / math.log(1 - min(together, 0.999))))
 
@@ -157,7 +181,7 @@ def embedding_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col:
     different = materialize(usable.groupBy(*equal).agg(F.min("id").alias("first"), F.count("*").alias("copies"))
                             .withColumn("node", F.monotonically_increasing_id()))
     most = different.groupBy("label").count().agg(F.max("count"), F.sum("count")).first()
-    passes = passes_needed(most[0] or 0, threshold, window)
+    passes = passes_needed(window_bits(different, most[0] or 0, window, seed), threshold)
     tasks = max(1, math.ceil((most[1] or 0) * passes / (64 * window)))
     kind = different.schema["vector"].dataType.simpleString()
     ordered = (different.select(F.col("node").alias("id"), "label", "vector")

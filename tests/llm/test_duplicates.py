@@ -85,6 +85,23 @@ def test_vector_links(spark):
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i, *_ in odd)
 
 
+def test_vectors_that_share_a_direction_are_found(spark):
+    chance, n, wide = np.random.default_rng(8), 3000, 48
+    away = chance.standard_normal((n, wide))
+    away[:, 0] = 0
+    away /= np.linalg.norm(away, axis=1, keepdims=True)
+    one = np.sqrt(0.3) * away
+    one[:, 0] = np.sqrt(0.7)  # The mean cosine is 0.7.
+    step = chance.standard_normal((n, wide))
+    step -= (step * one).sum(axis=1, keepdims=True) * one
+    step /= np.linalg.norm(step, axis=1, keepdims=True)
+    two = 0.935 * one + np.sqrt(1 - 0.935 ** 2) * step
+    table = spark.createDataFrame([(k * n + i, v.tolist(), 1) for k, rows in enumerate((one, two)) for i, v in enumerate(rows)],
+                                  "vec_id long, embedding array<double>, label int")
+    found = embedding_duplicates(table, window=32).where(f"vec_id < {n}").agg(F.avg(F.when(F.col("n_links") > 0, 1).otherwise(0))).first()[0]
+    assert found >= 0.99
+
+
 def test_vector_links_of_rows_without_id(spark):
     near, far = [1.0, 0.0, 0.1], [0.0, 1.0, 0.0]
     rows = [(None, [1.0, 0.0, 0.0], 1), (4, near, 1), (3, near, 1), (None, far, 1), (8, far, 2), (None, None, 1)]
