@@ -73,12 +73,14 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     A word is hit if it lies in any occurrence of a window; a document is contaminated if at least
     one in ``hit_one_in`` of its words is. ``item_ids`` are the items with occurring windows, sorted as text.
     Null and empty texts have no words and are never contaminated. Repeated benchmark rows count once,
-    items without words or without an id name nothing, and other columns are ignored. Ids are unique.
+    items without words or without an id name nothing, and other columns are ignored. Document ids may be null or
+    occur more than once. An empty table gives an empty result, and an empty benchmark finds nothing.
 
     Windows are broadcast in blocks of ``block_windows``, so a large benchmark means more passes over
     the documents and not a larger broadcast.
     """
-    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    # Rows are told apart by id and text; rows equal in both have the same hits.
+    docs = docs.select(F.xxhash64(id_col, text_col).alias("doc_id"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     windows = materialize(benchmark_windows(benchmark, window_words))
     blocks = -(-windows.count() // block_windows)
     hits = None
@@ -86,7 +88,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         part = windows if blocks == 1 else windows.where(F.pmod(F.xxhash64("passage"), F.lit(blocks)) == block)
         found = window_hits(docs, part)
         hits = found if hits is None else hits.unionByName(found)
-    sizes = docs.select("doc_id", F.size(_words(F.col("text"))).cast("long").alias("n_words"))
+    sizes = docs.select("doc_id", "id", F.size(_words(F.col("text"))).cast("long").alias("n_words"))
     if hits is None:
         merged = sizes.withColumns({"n_hit": F.lit(None).cast("long"), "ids": F.lit(None).cast("array<string>")})
     else:
@@ -96,7 +98,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                    .agg(F.sum("fresh").alias("n_hit"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("ids")))
         merged = sizes.join(per_doc, "doc_id", "left")
     return merged.select(
-        F.col("doc_id").alias(id_col), "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+        F.col("id").alias(id_col), "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce(F.size("ids"), F.lit(0)).cast("long").alias("n_items"),
         F.coalesce("ids", F.array().cast("array<string>")).alias("item_ids"),
     ).withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * hit_one_in >= F.col("n_words")))

@@ -90,3 +90,14 @@ def test_toxicity_on_held_out_and_disguised_words(spark, documents, prose):
     assert [found[i].predicted for i, _ in enumerate(hidden, 910)] == [1] * len(hidden)
     restorer = Restorer(trigram_costs(trigram_counts(documents(rows))))
     assert [restorer.word(w) for w in ("bl0rgh", "s n a r f e l", "snaaaarf3l", "r.i.v.e.r")] == ["blorgh", "snarfel", "snarfel", "river"]
+
+
+def test_contamination_with_null_and_repeated_ids(spark, documents, prose):
+    passage = prose(1, 13)
+    items = spark.createDataFrame([("a", passage)], "item_id string, text string")
+    rows = [(None, passage), (None, prose(2, 20)), (1, f"x {passage} y"), (1, prose(3, 20)), (2, passage), (2, passage)]
+    found = contamination(documents(rows), items).select("doc_id", "n_words", "n_hit", "contaminated").collect()
+    expected = [(None, 13, 13, True), (None, 20, 0, False), (1, 15, 13, True), (1, 20, 0, False), (2, 13, 13, True), (2, 13, 13, True)]
+    assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
+    assert contamination(documents(rows[:0]), items).collect() == []
+    assert not contamination(documents(rows), items.limit(0)).where("contaminated").collect()
