@@ -1,62 +1,67 @@
 """Running aggregates over a stream, kept in an output table that survives restarts.
 
-A streaming ``groupBy().agg()`` in update mode keeps the running aggregate per key in Spark's
-checkpointed state store. Each micro-batch's changed keys go through ``foreachBatch`` (optionally
-enriched, for example with a zone) and are appended to the output table under
-``batch=<id>/attempt=<unique id>``. The current result is the newest row per key over all batches.
-
-Exactly-once: the checkpoint records which input files each batch read. After a stop or a lost
-executor, Spark replays the unfinished batch with the same files and the same state, so a replay
-writes the same rows again under a new attempt. Rows of one batch are identical across attempts,
-and an interrupted attempt holds a subset of them, so taking the newest batch per key counts no
-row twice and misses none. Nothing is ever deleted or overwritten. No watermark is used, because
-late rows must still count; the state therefore holds one entry per key.
-
-Replaced input: ``running_table`` notes the files of the source, with size and time. If one of them
-has changed or gone, the saved state counts rows that no longer exist, so a fresh state is begun beside it.
+A streaming ``groupBy().agg()`` keeps the running aggregate per key in Spark's checkpointed state. Each
+micro-batch writes the complete aggregate as a new version of the output table, and readers take the newest
+complete one. No watermark is used, because late rows must still count; the state holds one entry per key.
+
+Exactly-once: the checkpoint records which input files each batch read. After a stop or a lost executor, Spark
+repeats the unfinished batch with the same files and state, and its version replaces the unfinished one.
+
+Replaced input: if a file that the stream has read is changed or gone, the state counts rows that no longer
+exist. ``running_table`` then begins afresh, with a new checkpoint and table beside the old ones.
 """
 
 from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.session import checkpoint_root
 
-BATCH_COL = "batch"
-#: Batches after which ``running_table`` writes a snapshot.
-COMPACT_BATCHES = 20
+#: Versions of its own that a running stream keeps, so that readers can finish with an older one.
+KEPT_VERSIONS = 10
 
 
 def state_folder(spark: SparkSession, name: str, source: str) -> str:
-    """The folder under the shared checkpoint root holding one stream's checkpoint and table."""
+    """The folder under the shared checkpoint root holding one stream's checkpoints and tables."""
     digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/streams/{name}-{digest}"
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    """A Hadoop path and the file system it lies on."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _newest(spark: SparkSession, pattern: str) -> str | None:
+    """The last path by name that matches ``pattern``."""
+    path, files = _hadoop_path(spark, pattern)
+    return max((status.getPath().toString() for status in files.globStatus(path) or ()), default=None)
+
+
 def run_running_aggregate(stream: DataFrame, keys: Sequence[Column], aggs: Sequence[Column], folder: str,
-                          enrich: Callable[[DataFrame], DataFrame] | None = None,
                           available_now: bool = True, processing_time: str | None = None):
-    """Start the running aggregate; with ``available_now`` it processes what has arrived and stops."""
-    table = f"{folder}/table"
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        target = f"{table}/{BATCH_COL}={batch_id}/attempt={uuid.uuid4().hex}"
-        if enrich is None:
-            batch.write.mode("errorifexists").parquet(target)
-            return
-        batch.persist()  # enriching reads the batch more than once
-        try:
-            enrich(batch).write.mode("errorifexists").parquet(target)
-        finally:
-            batch.unpersist()
-
-    writer = (stream.groupBy(*keys).agg(*aggs).writeStream.outputMode("update")
-              .option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(write_batch))
+    """Start the running aggregate; with ``available_now`` it processes what has arrived and stops.
+
+    ``folder`` gets the checkpoint and the table's versions. Only versions written by this call are removed again.
+    """
+    written: list[str] = []
+
+    def write_version(table: DataFrame, batch_id: int) -> None:
+        version = f"{folder}/table/{batch_id:012d}-{uuid.uuid4().hex}"
+        table.write.parquet(version)
+        written.append(version)
+        if len(written) > KEPT_VERSIONS:
+            path, files = _hadoop_path(table.sparkSession, written.pop(0))
+            files.delete(path, True)
+
+    writer = (stream.groupBy(*keys).agg(*aggs).writeStream.outputMode("complete")
+              .option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(write_version))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -67,84 +72,32 @@ def run_running_aggregate(stream: DataFrame, keys: Sequence[Column], aggs: Seque
     return query
 
 
-def _finished(spark: SparkSession, pattern: str) -> list:
-    """Paths of the ``_SUCCESS`` marks that match ``pattern``."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
-    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
-    return [status.getPath() for status in found or ()]
+def current_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest complete version of the table that ``run_running_aggregate`` keeps in ``folder``."""
+    done = _newest(spark, f"{folder}/table/*/_SUCCESS")
+    if done is None:
+        raise FileNotFoundError(f"no complete table under {folder}")
+    return spark.read.parquet(done.rsplit("/", 1)[0])
 
 
-def note_files(spark: SparkSession, folder: str, source: str) -> str:
-    """Record the files of ``source`` and return the folder of the state that fits them.
-
-    That is ``folder`` itself, or after the nth replacement of files already recorded ``folder/restart-n``.
-    """
-    log, keys = f"{folder}/files", ["path", "modificationTime", "length"]
-    now = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source).select(*keys)
-    restarts, new = 0, now
-    if _finished(spark, log):
-        noted = spark.read.parquet(log)
-        restarts = noted.agg(F.max("restarts")).first()[0] or 0
-        noted = noted.where(F.col("restarts") == restarts)
-        if noted.join(now, keys, "left_anti").isEmpty():
-            new = now.join(noted, keys, "left_anti")
-        else:
-            restarts += 1
-    if not new.isEmpty():
-        new.withColumn("restarts", F.lit(restarts)).write.mode("append").parquet(log)
-    return f"{folder}/restart-{restarts}" if restarts else folder
+def _input_replaced(spark: SparkSession, folder: str, source: str) -> bool:
+    """Whether a file that the checkpoint in ``folder`` lists as read has changed or gone from ``source``."""
+    log = f"{folder}/checkpoint/sources/0"
+    if _newest(spark, f"{log}/*") is None:
+        return False
+    read = spark.read.schema("path string, timestamp long").json(log).where("path IS NOT NULL")
+    present = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source)
+               .select(F.col("_metadata.file_path").alias("path"),
+                       F.unix_millis("_metadata.file_modification_time").alias("timestamp")))
+    return not read.join(present, ["path", "timestamp"], "left_anti").isEmpty()
 
 
 def running_table(spark: SparkSession, source: str, stream: DataFrame, folder: str, keys: Sequence[Column],
-                  aggs: Sequence[Column], names: Sequence[str], values: Sequence[str],
-                  enrich: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-    """Bring the running aggregate of ``stream`` up to date with the files of ``source`` and return it.
-
-    ``names`` and ``values`` are the key and value columns of the table.
-    """
-    state = note_files(spark, folder, source)
-    progress = run_running_aggregate(stream, keys, aggs, state, enrich).lastProgress
-    note_files(spark, folder, source)  # files that came while the stream started
-    if progress and progress["batchId"] - (_latest_snapshot(spark, state) or 0) >= COMPACT_BATCHES:
-        compact(spark, state, names, values)
-    return current_table(spark, state, names, values)
-
-
-def _latest_snapshot(spark: SparkSession, folder: str) -> int | None:
-    done = [path.getParent().getParent().getName()
-            for path in _finished(spark, f"{folder}/snapshots/{BATCH_COL}=*/attempt=*")]
-    ids = [int(n.split("=", 1)[1]) for n in done]
-    return max(ids) if ids else None
-
-
-def _changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Snapshot rows (if any) plus the batches written after it, with their batch ids."""
-    changes = spark.read.parquet(f"{folder}/table").drop("attempt")
-    snap = _latest_snapshot(spark, folder)
-    if snap is None:
-        return changes
-    base = (spark.read.parquet(f"{folder}/snapshots").drop("attempt")
-            .where(F.col(BATCH_COL) == snap))
-    return base.unionByName(changes.where(F.col(BATCH_COL) > snap))
-
-
-def current_table(spark: SparkSession, folder: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The newest value of every key across the batches written so far."""
-    latest = _changes(spark, folder).groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
-
-
-def compact(spark: SparkSession, folder: str, keys: Sequence[str], values: Sequence[str]) -> int | None:
-    """Write the current table as a snapshot at the newest batch id; later reads start from it.
-
-    Appends only: earlier batches stay where they are, but reads skip every batch up to the
-    snapshot, so their cost stops growing with the stream's age. Returns the snapshot's batch id.
-    """
-    changes = _changes(spark, folder)
-    newest = changes.agg(F.max(BATCH_COL)).first()[0]
-    if newest is None:
-        return None
-    snapshot = current_table(spark, folder, keys, values)
-    (snapshot.write.mode("errorifexists")
-     .parquet(f"{folder}/snapshots/{BATCH_COL}={newest}/attempt={uuid.uuid4().hex}"))
-    return int(newest)
+                  aggs: Sequence[Column]) -> DataFrame:
+    """Bring the running aggregate of ``stream`` up to date with the files of ``source`` and return it."""
+    start = (_newest(spark, f"{folder}/start-*") or "start-000000").rsplit("-", 1)[1]
+    state = f"{folder}/start-{start}"
+    if _input_replaced(spark, state, source):
+        state = f"{folder}/start-{int(start) + 1:06d}"
+    run_running_aggregate(stream, keys, aggs, state)
+    return current_table(spark, state)
