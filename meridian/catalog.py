@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meridian.plans import eateries, fleet, movies, products, recommend, trips, zones
+from meridian.plans import catalogue, eateries, fleet, loading, movies, products, recommend, trips, zones
 from meridian.streaming import queries as streams
 
 _MODULES = {
@@ -24,14 +24,18 @@ _MODULES = {
              "genre_leaderboard_report", "movie_mean_similarity_report", "movie_year_stats"],
     recommend: ["rating_split", "user_movie_matrix", "user_mean_ratings", "mean_baseline_predictions",
                 "user_cosine_similarity", "user_neighbours", "user_cf_predictions", "baseline_cf_evaluation", "als_predictions",
-                "als_grid_scores", "als_tuning_evaluation", "recommender_comparison", "top_movie_recommendations"],
+                "als_grid_scores", "als_tuning_evaluation", "recommender_comparison", "top_movie_recommendations",
+                "recommendation_list_evaluation"],
     trips: ["station_trip_counts", "station_positions", "trip_distances", "trip_time_parts",
             "station_daily_means", "station_daypart_means", "station_weekday_profile", "heatmap_frames",
             "trip_distance_report", "trip_duration_by_user_type"],
-    fleet: ["bike_relocation_flows", "station_rebalancing_report", "station_demand_forecast"],
+    fleet: ["bike_relocation_flows", "station_rebalancing_report", "station_demand_forecast", "station_demand_groups"],
+    loading: ["trip_table_load"],
+    catalogue: ["product_catalogue"],
     zones: ["zone_features", "station_zone_assignment", "zone_side_counts", "zone_traffic_report",
             "zone_choropleth_data", "zone_pair_flows", "zone_hourly_flows", "zone_daypart_means", "zone_distance_stats"],
-    streams: ["station_daily_counts_stream", "zone_traffic_stream", "movie_rating_stats_stream"],
+    streams: ["station_daily_counts_stream", "zone_traffic_stream", "movie_rating_stats_stream",
+              "bike_locations_stream"],
 }
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {

@@ -5,16 +5,20 @@ Times are local wall-clock times, and here a day is a calendar date.
 
 from __future__ import annotations
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meridian.operators.sequence import with_next
 from meridian.plans.trips import trip_ends
+from meridian.session import store
 from meridian.sources.tables import read_table
 
 FORECAST_DAYS = 7
 #: Trips by which a station's share in one hour of the week leans on its share in all hours.
 PRIOR_TRIPS = 50.0
+DEMAND_GROUPS = 5
 
 
 def relocations(trips: DataFrame) -> DataFrame:
@@ -106,6 +110,41 @@ def station_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return demand_forecast(read_table(spark, tables_dir, "bike_trips"))
 
 
+def demand_groups(trips: DataFrame, groups: int = DEMAND_GROUPS) -> DataFrame:
+    """Stations grouped by the hours at which trips start and end there, whatever their number of trips.
+
+    A station's profile holds its starts and then its ends per hour of the day, as shares of both. Equal profiles are
+    clustered once, with their number as weight. Where the first choice of centres leaves a group empty, random
+    different profiles are tried. Fewer profiles than ``groups`` give as many groups as there are profiles.
+    """
+    slot = F.hour("time") + F.when(F.col("side") == "end", 24).otherwise(0)
+    counts = (trip_ends(trips).where("station_id is not null and time is not null")
+              .groupBy("station_id", slot.alias("slot")).agg(F.count("*").alias("n")))
+    by_slot = F.map_from_entries(F.collect_list(F.struct("slot", "n")))
+    share = F.transform(F.sequence(F.lit(0), F.lit(47)),
+                        lambda s: F.coalesce(F.try_element_at("by_slot", s), F.lit(0)) / (F.col("n_starts") + F.col("n_ends")))
+    stations = store(counts.groupBy("station_id").agg(
+        F.sum(F.when(F.col("slot") < 24, F.col("n")).otherwise(0)).alias("n_starts"),
+        F.sum(F.when(F.col("slot") >= 24, F.col("n")).otherwise(0)).alias("n_ends"), by_slot.alias("by_slot"))
+        .select("station_id", "n_starts", "n_ends", share.alias("profile")), "station-profiles")
+    profiles = stations.groupBy("profile").agg(F.count("*").alias("stations")).withColumn("features", array_to_vector("profile"))
+    k = min(groups, profiles.count())
+    named = ["station_id", "n_starts", "n_ends"]
+    if k < 2:
+        return stations.select(*named, F.lit(1).alias("demand_group"))
+    for seed, start in enumerate(["k-means||"] + 9 * ["random"]):
+        model = KMeans(k=k, weightCol="stations", initMode=start, seed=seed, maxIter=300, tol=1e-7).fit(profiles)
+        if sum(size > 0 for size in model.summary.clusterSizes) == k:
+            break
+    return (model.transform(stations.withColumn("features", array_to_vector("profile")))
+            .select(*named, (F.col("prediction") + 1).alias("demand_group")))
+
+
+def station_demand_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five kinds of stations by their hours of demand, such as morning sources and evening targets."""
+    return demand_groups(read_table(spark, tables_dir, "bike_trips"))
+
+
 BIKE_RELOCATION_FLOWS_SQL = """WITH trips AS (
   SELECT DISTINCT bike_id, start_time, stop_time, start_station_id, end_station_id FROM bike_trips),
 steps AS (SELECT *, lead(start_station_id) OVER bike AS next_station, lead(start_time) OVER bike AS next_start FROM trips

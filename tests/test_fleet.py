@@ -3,11 +3,12 @@
 import datetime as dt
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from meridian.operators.sequence import with_next
-from meridian.plans.fleet import demand_forecast, relocations, station_balance
+from meridian.plans.fleet import demand_forecast, demand_groups, relocations, station_balance
 from tests.conftest import data_dir
 
 TRIPS = "bike_id long, start_time timestamp_ntz, stop_time timestamp_ntz, start_station_id long, end_station_id long"
@@ -81,3 +82,29 @@ def test_forecast_from_one_earlier_day(trips):
     assert len(found) == 3 * 7 * 24 and found.forecast_starts.notna().all() and found.actual_starts.sum() == 0
     assert found.groupby("date").forecast_starts.sum().tolist() == pytest.approx([30] * 7)
     assert demand_forecast(trips([(9, "08 04:00", "08 05:00", 7, 1)])).collect() == []
+
+
+def test_demand_groups_hold_the_nearest_stations(spark):
+    table = spark.read.parquet(data_dir("sf0.01") + "/bike_trips.parquet")
+    found = {r.station_id: r for r in demand_groups(table).collect()}
+    profiles = {station: np.zeros(48) for station in found}
+    rows = table.select("start_station_id", "start_time", "end_station_id", "stop_time").collect()
+    for start, began, end, stopped in rows:
+        for station, slot in ((start, began.hour), (end, 24 + stopped.hour)):
+            if station is not None:
+                profiles[station][slot] += 1
+    assert all((p[:24].sum(), p[24:].sum()) == (found[s].n_starts, found[s].n_ends) for s, p in profiles.items())
+    shares = np.array([p / p.sum() for p in profiles.values()])
+    groups = np.array([found[s].demand_group for s in profiles])
+    assert set(groups) == {1, 2, 3, 4, 5}
+    centres = np.array([shares[groups == g].mean(axis=0) for g in range(1, 6)])
+    distances = np.linalg.norm(shares[:, None] - centres, axis=2)
+    own = distances[np.arange(len(groups)), groups - 1]
+    assert (own <= distances.min(axis=1) + 1e-6).mean() >= 0.99
+
+
+@pytest.mark.parametrize("hours", [0, 1, 3, 5])
+def test_few_profiles_are_groups_of_their_own(trips, hours):
+    rows = [(1, f"01 {h:02}:00", f"01 {h:02}:10", 10 * h + i, None) for h in range(hours) for i in range(3)]
+    found = {(r.station_id // 10, r.demand_group) for r in demand_groups(trips(rows)).collect()}
+    assert len(found) == hours == len({g for _, g in found})
