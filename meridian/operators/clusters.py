@@ -25,10 +25,15 @@ def _near(a: str, b: str, km: float) -> F.Column:
     return haversine_km(F.col(f"{a}.lat"), F.col(f"{a}.lon"), F.col(f"{b}.lat"), F.col(f"{b}.lon")) <= km
 
 
+def _join(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join by shuffle: Spark underrates tables with arrays or exploded rows and would collect them on the driver to broadcast them."""
+    return left.join(right.hint("merge"), on, how)
+
+
 def _labelled(cubes: DataFrame, links: DataFrame) -> DataFrame:
     """(cube, component) of every cube."""
     found = connected_components(links.select(F.col("cube").alias("u"), F.col("other").alias("v")))
-    return cubes.select("cube").join(found.withColumnRenamed("node", "cube"), "cube", "left").select(
+    return _join(cubes.select("cube"), found.withColumnRenamed("node", "cube"), "cube", "left").select(
         "cube", F.coalesce("component", "cube").alias("component"))
 
 
@@ -48,18 +53,18 @@ def distance_clusters(places: DataFrame, id_col: str, lat: str, lon: str, max_km
     offsets = F.array(*[F.struct(*[F.lit(v).alias(a) for v, a in zip(o, _AXES)]) for o in _REACH])
     reach = cubes.select("cube", F.col("cell").alias("own"), F.explode(offsets).alias("o")).select(
         "cube", "own", F.struct(*[(F.col(f"own.{a}") + F.col(f"o.{a}")).alias(a) for a in _AXES]).alias("cell"))
-    pairs = materialize(reach.join(cubes.select("cell", F.col("cube").alias("other"), F.col("edge").alias("other_edge")), "cell")
-                        .join(cubes.select("cube", "edge"), "cube"))
     touching = F.exists("edge", lambda p: F.exists("other_edge", lambda q: haversine_km(p["lat"], p["lon"], q["lat"], q["lon"]) <= max_km))
-    links = pairs.where(touching).select("cube", "other")
+    met = _join(reach, cubes.select("cell", F.col("cube").alias("other"), F.col("edge").alias("other_edge")), "cell")
+    pairs = materialize(_join(met, cubes.select("cube", "edge"), "cube").select("cube", "own", "other", F.col("cell").alias("far"), touching.alias("touching")))
+    links = pairs.where("touching").select("cube", "other")
     first = materialize(_labelled(cubes, links))
-    open_pairs = (pairs.select("cube", "own", "other", F.col("cell").alias("far")).join(first.withColumnRenamed("component", "c1"), "cube")
-                  .join(first.select(F.col("cube").alias("other"), F.col("component").alias("c2")), "other").where("c1 != c2"))
+    open_pairs = _join(_join(pairs.where("not touching"), first.withColumnRenamed("component", "c1"), "cube"),
+                       first.select(F.col("cube").alias("other"), F.col("component").alias("c2")), "other").where("c1 != c2")
     points = placed.select("cell", "at").distinct()
-    compared = (open_pairs.join(points.select(F.col("cell").alias("own"), F.col("at").alias("a")), "own")
-                .join(points.select(F.col("cell").alias("far"), F.col("at").alias("b")), "far").where(_near("a", "b", max_km)))
+    compared = _join(_join(open_pairs, points.select(F.col("cell").alias("own"), F.col("at").alias("a")), "own"),
+                     points.select(F.col("cell").alias("far"), F.col("at").alias("b")), "far").where(_near("a", "b", max_km))
     second = _labelled(cubes, links.unionByName(compared.select("cube", "other").distinct()))
-    clusters = cubes.select("cell", "cube", "n").join(second, "cube")
+    clusters = _join(cubes.select("cell", "cube", "n"), second, "cube")
     sizes = clusters.groupBy("component").agg(F.min("cube").alias("cluster_id"), F.sum("n").alias("cluster_size"))
-    return (placed.select("id", "cell").join(clusters.select("cell", "component"), "cell").join(sizes, "component")
+    return (_join(_join(placed.select("id", "cell"), clusters.select("cell", "component"), "cell"), sizes, "component")
             .select(F.col("id").alias(id_col), "cluster_id", "cluster_size"))

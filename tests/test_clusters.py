@@ -3,6 +3,7 @@
 import random
 from math import asin, cos, radians, sin, sqrt
 
+from meridian.operators import clusters
 from meridian.operators.clusters import distance_clusters
 
 
@@ -33,3 +34,15 @@ def test_clusters_equal_brute_force(spark):
     found = {r.id: (r.cluster_id, r.cluster_size) for r in distance_clusters(table, "id", "lat", "lon", 0.1).collect()}
     assert found == brute_force(places, 0.1)
     assert distance_clusters(table.limit(0), "id", "lat", "lon", 0.1).collect() == []
+
+
+def test_no_table_is_collected_for_a_broadcast(spark, monkeypatch, capsys):
+    """The neighbour table has up to 62 rows per cube, more than one machine can hold, though Spark takes it for small."""
+    keep = clusters.materialize
+    monkeypatch.setattr(clusters, "materialize", lambda table: table.explain() or keep(table))
+    table = spark.createDataFrame([(i, 55.7 + i * 0.0005, 37.6) for i in range(30)], "id long, lat double, lon double")
+    found = distance_clusters(table, "id", "lat", "lon", 0.1)
+    found.explain()
+    assert found.where("cluster_id = 0 and cluster_size = 30").count() == 30
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
