@@ -30,7 +30,8 @@ def test_equal_scores_are_ordered_by_id(spark, scratch):
 
 
 def test_als_blocks_depend_on_the_data_alone():
-    assert [recommend.als_blocks(n) for n in (0, 10_000, 5_000_000, 2_000_000_000)] == [2, 2, 3, 1000]
+    assert [recommend.als_blocks(n) for n in (0, 10_000, 5_000_000, 2_000_000_000)] == [2, 2, 10, 125]
+    assert recommend.als_blocks(240_000_000) == 15  # Forty-eight times the ratings, one and a half times the copies of a factor.
 
 
 def test_better_alternatives_and_lowest_means(spark, scratch):
